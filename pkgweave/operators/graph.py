@@ -82,10 +82,14 @@ def vertices(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
-def closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """All reachable pairs with their shortest distance; each vertex reaches itself at 0."""
+def closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+            sources: DataFrame | None = None) -> DataFrame:
+    """All reachable pairs with their shortest distance; each vertex reaches itself at 0.
+
+    ``sources`` (``system, key``) limits the start vertices; by default every edge vertex.
+    """
     e = cut(edges.select(*EDGE_COLS).distinct())
-    v = vertices(e)
+    v = vertices(e) if sources is None else sources.select("system", "key").distinct()
     start = v.select(F.col("system").alias("src_system"), F.col("key").alias("src_key"),
                      F.col("system").alias("dst_system"), F.col("key").alias("dst_key"),
                      F.lit(0).alias("depth"))
