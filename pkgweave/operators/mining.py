@@ -180,3 +180,39 @@ def one_to_one_edges(rules: DataFrame) -> DataFrame:
     c_sys, c_name = split_token(F.col("c"))
     return single.select(a_sys.alias("src_system"), a_name.alias("src"),
                          c_sys.alias("dst_system"), c_name.alias("dst"), "confidence", "lift")
+
+
+def heavy_hitters(baskets: DataFrame, fraction: float = 0.01, slack: float = 0.001) -> DataFrame:
+    """Items in at least ``fraction`` of the baskets, in bounded memory: ``item, est_freq``.
+
+    A one-pass frequent-items sketch (``DataFrame.freqItems``, at most ``1 / (fraction -
+    slack)`` counters per task) proposes candidates; every item above the target is among
+    them. The candidate list is therefore bounded by the threshold, not by the data, and is
+    broadcast to count the candidates exactly in a second pass.
+    """
+    n = baskets.count()
+    items = baskets.select(F.explode(F.array_distinct("items")).alias("item"))
+    support = max(fraction - slack, 1e-4)
+    candidates = items.freqItems(["item"], support).select(F.explode("item_freqItems").alias("item"))
+    counts = (items.join(F.broadcast(candidates), "item")
+              .groupBy("item").agg(F.count(F.lit(1)).alias("est_freq")))
+    return counts.filter(F.col("est_freq") >= F.lit(fraction * n)) \
+        .select("item", F.col("est_freq").cast("bigint"))
+
+
+def sampled_itemsets(baskets: DataFrame, min_fraction: float = 0.02,
+                     sample_size: int = 200_000, seed: int = 17) -> DataFrame:
+    """Frequent itemsets estimated from a Bernoulli sample: ``items, est_support``.
+
+    The sample holds about ``sample_size`` baskets whatever the corpus size, so the mining
+    cost is bounded; supports are estimated within a few tenths of a percent (binomial error
+    at that sample size). With fewer baskets than ``sample_size`` every basket is used.
+    """
+    n = baskets.count()
+    if n == 0:
+        return baskets.sparkSession.createDataFrame([], "items array<string>, est_support double")
+    fraction = min(1.0, sample_size / n)
+    sample = baskets if fraction >= 1.0 else baskets.sample(False, fraction, seed)
+    m = sample.count()
+    sets = frequent_itemsets_weighted(weighted_baskets(sample), m, max(min_count_for(m, min_fraction), 1))
+    return sets.select("items", F.col("support").alias("est_support"))

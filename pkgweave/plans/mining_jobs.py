@@ -270,3 +270,14 @@ def companion_recommendations(spark: SparkSession, root: str, top: int = 5) -> D
     return (single.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= top)
             .select("item", "rank", "companion", "confidence", "lift"))
+
+
+def approx_item_frequencies(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+    """Heavy-hitter items of the package logs with their counts, in bounded memory."""
+    return mining.heavy_hitters(baskets(spark, root), fraction)
+
+
+def approx_frequent_itemsets(spark: SparkSession, root: str,
+                             min_fraction: float = SUPPORT_FRACTION) -> DataFrame:
+    """Frequent package sets and supports estimated from a bounded sample of baskets."""
+    return mining.sampled_itemsets(baskets(spark, root), min_fraction)

@@ -3,11 +3,13 @@
 Iterative jobs (include resolution, graph closure, level-wise mining) cut their lineage every
 round. They do so with reliable ``DataFrame.checkpoint`` or with tables written under the
 shared folder the cluster names in ``spark.checkpoint.dir``, so a lost executor never loses
-a round's state. Nothing here falls back to a machine-local temporary folder.
+a round's state. A cluster session without that setting is an error; only a local-mode
+session, whose executors share one machine, gets a fresh local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs on one machine, so a fresh local folder is shared by all
+        # its executors; cluster sessions must name shared storage instead.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pkgweave-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: iterative and streaming jobs need a shared "
