@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import package_key
 from ..session import cut
+from . import frontier
 
 EDGE_COLS = ["src_system", "src_key", "dst_system", "dst_key"]
 MAX_ROUNDS = 1000
@@ -82,82 +83,109 @@ def vertices(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+class IndexedGraph:
+    """The edge table with every vertex given a dense ``long`` id.
+
+    Closure rows are then three numbers instead of four strings, which keeps the shuffles and
+    checkpoints of the traversal small; names are joined back once at the end.
+    """
+
+    def __init__(self, edges: DataFrame):
+        e = cut(edges.select(*EDGE_COLS).distinct())
+        self.ids = cut(vertices(e).withColumn("vid", F.monotonically_increasing_id()))
+        src = self.ids.select(F.col("system").alias("src_system"), F.col("key").alias("src_key"),
+                              F.col("vid").alias("src"))
+        dst = self.ids.select(F.col("system").alias("dst_system"), F.col("key").alias("dst_key"),
+                              F.col("vid").alias("dst"))
+        self.edges = cut(e.join(src, ["src_system", "src_key"]).join(dst, ["dst_system", "dst_key"])
+                         .select("src", "dst"))
+
+    def named(self, df: DataFrame, id_col: str, system: str, key: str) -> DataFrame:
+        names = self.ids.select(F.col("vid").alias(id_col), F.col("system").alias(system),
+                                F.col("key").alias(key))
+        return df.join(names, id_col).drop(id_col)
+
+    def closure(self, sources: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+        """``src, dst, depth`` over vertex ids; ``sources`` (``vid``) limits the start set."""
+        starts = self.ids.select("vid") if sources is None else sources.select("vid")
+        start = starts.select(F.col("vid").alias("src"), F.col("vid").alias("dst"),
+                              F.lit(0).alias("depth"))
+        step = self.edges.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
+
+        def advance(front: DataFrame, depth: int) -> DataFrame:
+            return front.join(step, "dst").select("src", F.col("next").alias("dst"),
+                                                  F.lit(depth).alias("depth"))
+
+        return frontier.expand(start, advance, ["src", "dst"], max_rounds, "closure")
+
+
 def closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
             sources: DataFrame | None = None) -> DataFrame:
     """All reachable pairs with their shortest distance; each vertex reaches itself at 0.
 
     ``sources`` (``system, key``) limits the start vertices; by default every edge vertex.
+    Sources that have no edge reach only themselves.
     """
-    e = cut(edges.select(*EDGE_COLS).distinct())
-    v = vertices(e) if sources is None else sources.select("system", "key").distinct()
-    start = v.select(F.col("system").alias("src_system"), F.col("key").alias("src_key"),
-                     F.col("system").alias("dst_system"), F.col("key").alias("dst_key"),
-                     F.lit(0).alias("depth"))
-    frontier = cut(start)
-    reached = frontier
-    step = e.select(F.col("src_system").alias("mid_system"), F.col("src_key").alias("mid_key"),
-                    F.col("dst_system").alias("next_system"), F.col("dst_key").alias("next_key"))
-    rounds = 0
-    while not frontier.isEmpty():
-        if rounds >= max_rounds:
-            raise RuntimeError(f"closure did not converge within {max_rounds} rounds")
-        rounds += 1
-        nxt = (frontier.join(step, (frontier.dst_system == step.mid_system)
-                             & (frontier.dst_key == step.mid_key))
-               .select("src_system", "src_key", F.col("next_system").alias("dst_system"),
-                       F.col("next_key").alias("dst_key"), (F.col("depth") + 1).alias("depth"))
-               .dropDuplicates(EDGE_COLS))
-        frontier = cut(nxt.join(reached.select(*EDGE_COLS), EDGE_COLS, "left_anti"))
-        reached = cut(reached.unionByName(frontier))
-    return reached
+    g = IndexedGraph(edges)
+    src_ids = None if sources is None else \
+        sources.select("system", "key").distinct().join(g.ids, ["system", "key"]).select("vid")
+    pairs = g.closure(src_ids, max_rounds)
+    out = g.named(g.named(pairs, "src", "src_system", "src_key"), "dst", "dst_system", "dst_key") \
+        .select(*EDGE_COLS, F.col("depth").cast("int"))
+    if sources is not None:
+        lone = (sources.select("system", "key").distinct().join(g.ids, ["system", "key"], "left_anti")
+                .select(F.col("system").alias("src_system"), F.col("key").alias("src_key"),
+                        F.col("system").alias("dst_system"), F.col("key").alias("dst_key"),
+                        F.lit(0).alias("depth")))
+        out = out.unionByName(lone)
+    return out
+
+
+def reach_counts(g: IndexedGraph, pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("reach_size"))
+
+
+def reach_sizes(edges: DataFrame) -> DataFrame:
+    """Per vertex: packages reachable including itself, and distinct direct successors."""
+    g = IndexedGraph(edges)
+    reach = reach_counts(g, g.closure())
+    direct = g.edges.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("n_direct"))
+    out = g.ids.join(reach, "vid").join(direct, "vid", "left")
+    return out.select("system", "key", F.col("reach_size").cast("bigint"),
+                      F.coalesce("n_direct", F.lit(0)).cast("bigint").alias("n_direct"))
 
 
-def reach_sizes(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per vertex: packages reachable including itself, and distinct direct successors."""
-    pairs = pairs if pairs is not None else closure(edges)
-    reach = pairs.groupBy(F.col("src_system").alias("system"), F.col("src_key").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("reach_size"))
-    direct = edges.select(*EDGE_COLS).distinct() \
-        .groupBy(F.col("src_system").alias("system"), F.col("src_key").alias("key")) \
-        .agg(F.count(F.lit(1)).alias("n_direct"))
-    return (reach.join(direct, ["system", "key"], "left")
-            .select("system", "key", F.col("reach_size").cast("bigint"),
-                    F.coalesce(F.col("n_direct"), F.lit(0)).cast("bigint").alias("n_direct")))
-
-
-def reverse_dependents(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def reverse_dependents(edges: DataFrame) -> DataFrame:
     """Per vertex: other vertices it is reachable from, and other vertices with an edge to it."""
-    pairs = pairs if pairs is not None else closure(edges)
-    v = vertices(edges)
-    other = (F.col("src_system") != F.col("dst_system")) | (F.col("src_key") != F.col("dst_key"))
-    deps = pairs.filter(other).groupBy(F.col("dst_system").alias("system"),
-                                       F.col("dst_key").alias("key")) \
+    g = IndexedGraph(edges)
+    pairs = g.closure()
+    deps = pairs.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("vid")) \
         .agg(F.count(F.lit(1)).alias("n_dependents"))
-    direct = edges.select(*EDGE_COLS).distinct().filter(other) \
-        .groupBy(F.col("dst_system").alias("system"), F.col("dst_key").alias("key")) \
+    direct = g.edges.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("vid")) \
         .agg(F.count(F.lit(1)).alias("n_direct_dependents"))
-    return (v.join(deps, ["system", "key"], "left").join(direct, ["system", "key"], "left")
+    return (g.ids.join(deps, "vid", "left").join(direct, "vid", "left")
             .select("system", "key",
                     F.coalesce("n_dependents", F.lit(0)).cast("bigint").alias("n_dependents"),
                     F.coalesce("n_direct_dependents", F.lit(0)).cast("bigint")
                     .alias("n_direct_dependents")))
 
 
-def cycles(edges: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Packages on a dependency cycle, grouped into strongly connected components."""
-    pairs = pairs if pairs is not None else closure(edges)
-    fwd = pairs.select(*EDGE_COLS)
-    back = pairs.select(F.col("src_system").alias("dst_system"), F.col("src_key").alias("dst_key"),
-                        F.col("dst_system").alias("src_system"), F.col("dst_key").alias("src_key"))
-    mutual = fwd.join(back, EDGE_COLS)
-    comp = mutual.groupBy(F.col("src_system").alias("system"), F.col("src_key").alias("key")).agg(
-        F.min(F.concat_ws(":", "dst_system", "dst_key")).alias("component"),
+def cycles(edges: DataFrame) -> DataFrame:
+    """Packages on a dependency cycle, grouped into strongly connected components.
+
+    Two packages share a component when each reaches the other: the closure joined with its
+    own reverse gives, per package, its component members.
+    """
+    g = IndexedGraph(edges)
+    pairs = g.closure().select("src", "dst")
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = g.named(pairs.join(back, ["src", "dst"]), "dst", "m_system", "m_key")
+    comp = mutual.groupBy(F.col("src").alias("vid")).agg(
+        F.min(F.concat_ws(":", "m_system", "m_key")).alias("component"),
         F.count(F.lit(1)).alias("size"))
-    self_loops = edges.filter((F.col("src_system") == F.col("dst_system"))
-                              & (F.col("src_key") == F.col("dst_key"))) \
-        .select(F.col("src_system").alias("system"), F.col("src_key").alias("key")).distinct() \
-        .withColumn("_loop", F.lit(True))
-    return (comp.join(self_loops, ["system", "key"], "left")
+    loops = g.edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("vid"),
+                                                                 F.lit(True).alias("_loop"))
+    return (g.ids.join(comp, "vid").join(loops, "vid", "left")
             .filter((F.col("size") >= 2) | F.col("_loop").isNotNull())
             .select("system", "key", "component", F.col("size").cast("bigint")))
 

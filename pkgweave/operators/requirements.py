@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import shell
 from ..session import cut
 from . import dockerfile as dk
+from . import frontier
 
 MAX_INCLUDE_DEPTH = 100
 
@@ -77,18 +78,12 @@ def reach(roots: DataFrame, edges: DataFrame, current_urls: DataFrame,
     """Files reached from each root through includes: ``root_url, file_url``."""
     e = cut(edges.join(current_urls.select(F.col("url").alias("target_url")), "target_url", "left_semi")
             .select(F.col("url").alias("file_url"), "target_url"))
-    frontier = cut(roots.select(F.col("url").alias("root_url"), F.col("url").alias("file_url")))
-    reached = frontier
-    depth = 0
-    while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise RuntimeError(f"include resolution did not finish within {max_depth} passes")
-        depth += 1
-        nxt = (frontier.join(e, "file_url")
-               .select("root_url", F.col("target_url").alias("file_url")).distinct())
-        frontier = cut(nxt.join(reached, ["root_url", "file_url"], "left_anti"))
-        reached = cut(reached.unionByName(frontier))
-    return reached
+    start = roots.select(F.col("url").alias("root_url"), F.col("url").alias("file_url"))
+
+    def advance(front: DataFrame, depth: int) -> DataFrame:
+        return front.join(e, "file_url").select("root_url", F.col("target_url").alias("file_url"))
+
+    return frontier.expand(start, advance, ["root_url", "file_url"], max_depth, "include resolution")
 
 
 def resolve_includes(reached: DataFrame, mentions: DataFrame) -> DataFrame:

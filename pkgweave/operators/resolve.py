@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.names import package_key, pip_key
 from ..session import cut
+from . import frontier
 
 MAX_DEPTH = 1000
 
@@ -73,21 +74,15 @@ def transitive_dependencies(direct: DataFrame, edges: DataFrame, valid: DataFram
     name, depth`` (direct dependencies and packages failing validation are not reported)."""
     e = cut(edges.select(F.col("src_system").alias("system"), F.col("src_key").alias("key"),
                          "dst_system", "dst_key").distinct())
-    start = cut(direct.select("project_id", "system", "key").distinct())
-    reached = start.withColumn("depth", F.lit(0))
-    frontier = reached
-    depth = 0
-    while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise RuntimeError(f"dependency traversal did not finish within {max_depth} steps")
-        depth += 1
-        nxt = (frontier.join(e, ["system", "key"])
-               .select("project_id", F.col("dst_system").alias("system"), F.col("dst_key").alias("key"))
-               .distinct())
-        frontier = cut(nxt.join(reached.select("project_id", "system", "key"),
-                                ["project_id", "system", "key"], "left_anti")
-                       .withColumn("depth", F.lit(depth)))
-        reached = cut(reached.unionByName(frontier))
+    start = direct.select("project_id", "system", "key", F.lit(0).alias("depth"))
+
+    def advance(front: DataFrame, depth: int) -> DataFrame:
+        return (front.join(e, ["system", "key"])
+                .select("project_id", F.col("dst_system").alias("system"),
+                        F.col("dst_key").alias("key"), F.lit(depth).alias("depth")))
+
+    reached = frontier.expand(start, advance, ["project_id", "system", "key"], max_depth,
+                              "dependency traversal")
     return (reached.filter(F.col("depth") > 0).join(valid, ["system", "key"])
             .select("project_id", "system", "key", "name", F.col("depth").cast("int")))
 

@@ -95,9 +95,9 @@ class Inference:
             return self._static["reach"]
         pkgs = (self.direct.select("system", "key")
                 .unionByName(self.transitive.select("system", "key")).distinct())
-        pairs = graph.closure(self.edges, sources=pkgs)
-        return pairs.groupBy(F.col("src_system").alias("system"), F.col("src_key").alias("key")) \
-            .agg(F.count(F.lit(1)).alias("reach_size"))
+        g = graph.IndexedGraph(self.edges)
+        ids = pkgs.join(g.ids, ["system", "key"]).select("vid")
+        return g.ids.join(graph.reach_counts(g, g.closure(ids)), "vid").select("system", "key", "reach_size")
 
     @cached_property
     def ordered(self) -> DataFrame:
