@@ -21,6 +21,51 @@ from ..sources.tables import read_table
 from . import mining_jobs
 
 
+# Reference answers in DuckDB SQL for the snapshot-level queries, used by the tests.
+MANIFEST_CATALOG_SQL = r"""
+WITH r AS (
+  SELECT line_no, kind,
+         'https://raw.codehost.test/' || repo || '/' || string_split(ref, '/')[-1] || '/'
+           || regexp_replace(path, '^\s+|\s+$', '', 'g') AS url
+  FROM manifest_index WHERE repo IS NOT NULL AND ref IS NOT NULL AND path IS NOT NULL)
+SELECT line_no, kind, url, regexp_extract(url, '^(.*)/[^/]*$', 1) AS remote_dir,
+       string_split(url, '/')[-1] AS fname, min(line_no) OVER (PARTITION BY url) AS dup_of
+FROM r
+"""
+
+MANIFEST_SNAPSHOT_SQL = r"""
+WITH f AS (SELECT DISTINCT * FROM manifests),
+c AS (SELECT url, count(DISTINCT fetch_id) AS n_fetches FROM f GROUP BY url),
+l AS (SELECT *, try(decode(content)) AS dec FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+        FROM f) WHERE rn = 1)
+SELECT l.url, repo, kind, dir_no, fetched_at, status,
+       CASE WHEN status = 200 AND content IS NOT NULL AND dec IS NOT NULL
+            THEN replace(regexp_replace(dec, '^' || chr(65279), ''), chr(13) || chr(10), chr(10)) END AS text,
+       CASE WHEN status <> 200 THEN 'http_' || status WHEN content IS NULL THEN 'no_content'
+            WHEN dec IS NULL THEN 'invalid_utf8' END AS error,
+       n_fetches
+FROM l JOIN c USING (url)
+"""
+
+CRAWL_COVERAGE_SQL = f"""
+WITH cat AS ({MANIFEST_CATALOG_SQL}),
+g AS (SELECT url, arg_min(kind, line_no) AS kind, count(*) AS n_listings FROM cat GROUP BY url),
+s AS ({MANIFEST_SNAPSHOT_SQL})
+SELECT g.url, g.kind, g.n_listings, coalesce(s.n_fetches, 0) AS n_fetches,
+       s.fetched_at AS last_fetched_at,
+       CASE WHEN s.url IS NULL THEN 'not_fetched' ELSE s.error END AS error
+FROM g LEFT JOIN s ON s.url = g.url
+"""
+
+DUPLICATE_MANIFESTS_SQL = f"""
+SELECT min(url) AS rep_url, kind, count(*) AS n_files, count(DISTINCT repo) AS n_repos,
+       list_sort(list(url)) AS urls
+FROM ({MANIFEST_SNAPSHOT_SQL}) WHERE error IS NULL
+GROUP BY kind, text HAVING count(*) >= 2
+"""
+
+
 class Corpus:
     """The extraction stages over the manifest tables of one folder."""
 

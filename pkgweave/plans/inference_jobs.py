@@ -18,6 +18,14 @@ from . import graph_jobs
 
 FORMATS = ("dockerfile", "install-commands", "metadata")
 
+# Reference answer in DuckDB SQL for the file selection, used by the tests.
+READ_SOURCES_SQL = """
+SELECT DISTINCT s.project_id, s.path, s.content
+FROM sources s JOIN projects p USING (project_id)
+WHERE s.content IS NOT NULL
+  AND (p.layout = 'file' OR (p.layout = 'dir' AND NOT contains(s.path, '/') AND ends_with(s.path, '.py')))
+"""
+
 
 class Inference:
     """The inference stages over one folder of tables; ``projects`` may be narrowed."""

@@ -155,3 +155,18 @@ def test_catalog_urls(spark):
     url = "https://raw.codehost.test/o/r/main/a/Dockerfile"
     assert got == [(1, "Dockerfile", url, url[:-11], "Dockerfile", 1),
                    (2, "Dockerfile", url, url[:-11], "Dockerfile", 1)]
+
+
+def test_snapshot_queries_match_duckdb(spark, sf001, odd):
+    from conftest import assert_same
+
+    from pkgweave.plans import corpus_jobs as cj
+    from pkgweave.plans import inference_jobs as ij
+
+    for root in (sf001, odd):
+        for fn, sql in [(cj.manifest_catalog, cj.MANIFEST_CATALOG_SQL),
+                        (cj.manifest_snapshot, cj.MANIFEST_SNAPSHOT_SQL),
+                        (cj.crawl_coverage, cj.CRAWL_COVERAGE_SQL),
+                        (cj.duplicate_manifests, cj.DUPLICATE_MANIFESTS_SQL),
+                        (ij.read_sources, ij.READ_SOURCES_SQL)]:
+            assert_same(fn(spark, root), root, sql)
