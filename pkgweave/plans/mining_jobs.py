@@ -38,6 +38,12 @@ FROM (SELECT line_no, log,
 WHERE regexp_full_match(tok[1], '[0-9]+') AND len(tok) >= 2
 """
 
+
+def _rules_sql(baskets_sql: str) -> str:
+    itemsets = FREQUENT_ITEMSETS_TEMPLATE.replace("{BASKETS}", baskets_sql)
+    return RULES_TEMPLATE.replace("{ITEMSETS}", itemsets).replace("{BASKETS}", baskets_sql)
+
+
 WEIGHTED_BASKETS_SQL = f"""
 SELECT items, count(*) AS weight FROM ({BASKETS_SQL}) GROUP BY items
 """
@@ -50,8 +56,8 @@ FROM e GROUP BY item
 """
 
 # Frequent itemsets by brute force: grow sets one item at a time, counting containment.
-FREQUENT_ITEMSETS_SQL = f"""
-WITH RECURSIVE b AS ({BASKETS_SQL}),
+FREQUENT_ITEMSETS_TEMPLATE = """
+WITH RECURSIVE b AS ({BASKETS}),
 par AS (SELECT count(*) AS n, ceil(0.02 * count(*)) AS mc FROM b),
 f1 AS (SELECT item FROM (SELECT unnest(items) AS item FROM b) GROUP BY item
        HAVING count(*) >= (SELECT mc FROM par)),
@@ -65,6 +71,8 @@ SELECT items, freq, freq / (SELECT n FROM par) AS support
 FROM (SELECT items, (SELECT count(*) FROM b WHERE list_has_all(b.items, lv.items)) AS freq FROM lv)
 """
 
+FREQUENT_ITEMSETS_SQL = FREQUENT_ITEMSETS_TEMPLATE.replace("{BASKETS}", BASKETS_SQL)
+
 APRIORI_ITEMSETS_SQL = f"""
 SELECT * FROM ({FREQUENT_ITEMSETS_SQL}) WHERE len(items) <= 3
 """
@@ -76,9 +84,9 @@ SELECT items, freq, freq / (SELECT count(*) FROM b) AS support
 FROM (SELECT q.items, (SELECT count(*) FROM b WHERE list_has_all(b.items, q.items)) AS freq FROM q)
 """
 
-ASSOCIATION_RULES_SQL = f"""
-WITH s AS ({FREQUENT_ITEMSETS_SQL}),
-par AS (SELECT count(*) AS n FROM ({BASKETS_SQL})),
+RULES_TEMPLATE = """
+WITH s AS ({ITEMSETS}),
+par AS (SELECT count(*) AS n FROM ({BASKETS})),
 m AS (SELECT items, freq, unnest(range(1, (1 << len(items)) - 1)) AS mask FROM s WHERE len(items) >= 2),
 r AS (SELECT freq,
              list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS antecedent,
@@ -91,6 +99,17 @@ FROM r JOIN s a ON a.items = r.antecedent JOIN s c ON c.items = r.consequent
 WHERE r.freq / a.freq >= 0.7
 """
 
+ASSOCIATION_RULES_SQL = _rules_sql(BASKETS_SQL)
+
+RULES_BY_LOG_SQL = " UNION ALL ".join(
+    f"SELECT '{lg}' AS log, * FROM ({_rules_sql(f'SELECT * FROM ({BASKETS_SQL}) WHERE log = {chr(39)}{lg}{chr(39)}')})"
+    for lg in ("dockerfile", "requirements"))
+
+STREAMING_ITEM_COUNTS_SQL = f"""
+SELECT item, count(*) AS freq FROM (SELECT DISTINCT line_no, unnest(items) AS item FROM ({BASKETS_SQL}))
+GROUP BY item
+"""
+
 ASSOCIATION_EDGES_SQL = f"""
 SELECT split_part(antecedent[1], '_', 1) AS src_system,
        substr(antecedent[1], strpos(antecedent[1], '_') + 1) AS src,

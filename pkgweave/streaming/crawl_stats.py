@@ -19,6 +19,15 @@ from . import common
 
 LATENESS = "3 days"
 
+# Reference answer in DuckDB SQL (each fetch counted once, days in UTC), used by the tests.
+FETCH_DAILY_STATS_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS n_fetches,
+       count_if(status = 200) AS n_ok, count(DISTINCT url) AS n_urls,
+       sum(coalesce(octet_length(content), 0)) AS n_bytes
+FROM (SELECT DISTINCT ON (fetch_id) * FROM manifests)
+GROUP BY day
+"""
+
 
 def utc_day(ts) -> F.Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""

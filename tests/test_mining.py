@@ -98,6 +98,10 @@ def test_mining_queries_match_duckdb(spark, sf001):
         assert_same(getattr(mj, name)(spark, sf001), sf001, sql)
 
 
+def test_rules_by_log_match_duckdb(spark, sf001):
+    assert_same(mj.rules_by_log(spark, sf001), sf001, mj.RULES_BY_LOG_SQL)
+
+
 def test_rules_by_log_equals_per_log_mining(spark, sf001):
     by_log = mj.rules_by_log(spark, sf001)
     b = mj.baskets(spark, sf001)

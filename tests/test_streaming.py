@@ -89,10 +89,9 @@ def test_item_counts_and_itemsets_with_restart(spark, sf, tmp_path):
 def test_daily_stats_with_restart(spark, sf, tmp_path):
     live, n = staged(spark, tmp_path, sf, "manifests", "fetch_id")
     got = run_twice(live, n, lambda: cs.fetch_daily_stats(spark, str(live), str(tmp_path / "d")))
-    m = spark.read.parquet(f"{sf}/manifests.parquet").dropDuplicates(["fetch_id"])
-    expect = cs.day_stats(cs.daily_facts(m))
-    cols = ["day", "n_fetches", "n_ok", "n_urls", "n_bytes"]
-    assert rows(got, cols) == rows(expect, cols)
+    from conftest import assert_same
+
+    assert_same(got, sf, cs.FETCH_DAILY_STATS_SQL)
 
 
 def test_incremental_inference_with_restart(spark, sf, tmp_path):
