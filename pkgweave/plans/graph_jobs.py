@@ -85,6 +85,52 @@ FROM ({CANONICAL_PACKAGES_SQL}) c JOIN ({REGISTRY_RECORDS_SQL}) r ON r.key = c.k
 WHERE c.system = 'pip' AND r.found AND NOT list_contains(c.names, r.name)
 """
 
+# Breadth-first closure: each round adds only pairs not reached before, so depths are shortest.
+DEPENDENCY_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS ({DEPENDENCY_EDGES_SQL}),
+v AS (SELECT src_system AS s, src_key AS k FROM e UNION SELECT dst_system, dst_key FROM e),
+c(src_system, src_key, dst_system, dst_key, depth) USING KEY (src_system, src_key, dst_system, dst_key) AS (
+  SELECT s, k, s, k, 0 FROM v
+  UNION
+  SELECT c.src_system, c.src_key, e.dst_system, e.dst_key, min(c.depth + 1)
+  FROM c JOIN e ON c.dst_system = e.src_system AND c.dst_key = e.src_key
+  WHERE NOT EXISTS (SELECT 1 FROM recurring.c r WHERE r.src_system = c.src_system
+                    AND r.src_key = c.src_key AND r.dst_system = e.dst_system AND r.dst_key = e.dst_key)
+  GROUP BY ALL)
+SELECT src_system, src_key, dst_system, dst_key, CAST(depth AS INTEGER) AS depth FROM c
+"""
+
+REACH_SIZES_SQL = f"""
+WITH c AS ({DEPENDENCY_CLOSURE_SQL}),
+d AS (SELECT src_system, src_key, count(*) AS n_direct FROM ({DEPENDENCY_EDGES_SQL}) GROUP BY ALL)
+SELECT c.src_system AS system, c.src_key AS key, count(*) AS reach_size,
+       coalesce(any_value(d.n_direct), 0) AS n_direct
+FROM c LEFT JOIN d USING (src_system, src_key) GROUP BY c.src_system, c.src_key
+"""
+
+REVERSE_DEPENDENTS_SQL = f"""
+WITH c AS ({DEPENDENCY_CLOSURE_SQL}), e AS ({DEPENDENCY_EDGES_SQL}),
+v AS (SELECT src_system AS system, src_key AS key FROM e UNION SELECT dst_system, dst_key FROM e),
+r AS (SELECT dst_system AS system, dst_key AS key, count(*) AS n FROM c
+      WHERE src_system <> dst_system OR src_key <> dst_key GROUP BY ALL),
+d AS (SELECT dst_system AS system, dst_key AS key, count(*) AS n FROM e
+      WHERE src_system <> dst_system OR src_key <> dst_key GROUP BY ALL)
+SELECT v.system, v.key, coalesce(r.n, 0) AS n_dependents, coalesce(d.n, 0) AS n_direct_dependents
+FROM v LEFT JOIN r USING (system, key) LEFT JOIN d USING (system, key)
+"""
+
+DEPENDENCY_CYCLES_SQL = f"""
+WITH c AS ({DEPENDENCY_CLOSURE_SQL}), e AS ({DEPENDENCY_EDGES_SQL}),
+m AS (SELECT a.src_system AS system, a.src_key AS key, min(a.dst_system || ':' || a.dst_key) AS component,
+             count(*) AS size
+      FROM c a JOIN c b ON a.src_system = b.dst_system AND a.src_key = b.dst_key
+                       AND a.dst_system = b.src_system AND a.dst_key = b.src_key
+      GROUP BY ALL)
+SELECT system, key, component, size FROM m
+WHERE size >= 2 OR EXISTS (SELECT 1 FROM e WHERE e.src_system = m.system AND e.src_key = m.key
+                           AND e.dst_system = m.system AND e.dst_key = m.key)
+"""
+
 
 def canonical_packages(spark: SparkSession, root: str) -> DataFrame:
     """Identity key of every package and the spellings merged into it."""

@@ -19,7 +19,11 @@ def test_graph_queries_match_duckdb(spark, sf001):
                       ("dependency_edges", gj.DEPENDENCY_EDGES_SQL),
                       ("strong_associations", gj.STRONG_ASSOCIATIONS_SQL),
                       ("validate_packages", gj.VALIDATE_PACKAGES_SQL),
-                      ("registry_name_mismatches", gj.REGISTRY_NAME_MISMATCHES_SQL)]:
+                      ("registry_name_mismatches", gj.REGISTRY_NAME_MISMATCHES_SQL),
+                      ("dependency_closure", gj.DEPENDENCY_CLOSURE_SQL),
+                      ("reach_sizes", gj.REACH_SIZES_SQL),
+                      ("reverse_dependents", gj.REVERSE_DEPENDENTS_SQL),
+                      ("dependency_cycles", gj.DEPENDENCY_CYCLES_SQL)]:
         assert_same(getattr(gj, name)(spark, sf001), sf001, sql)
 
 
