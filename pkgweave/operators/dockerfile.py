@@ -156,18 +156,23 @@ def _expand_once(word: Column, env: Column) -> Column:
 
 
 def _expand_word(word: Column, env: Column) -> Column:
-    """``struct(words, dropped)`` for one RUN word under the bindings ``env``."""
+    """``struct(words, dropped)`` for one RUN word under the bindings ``env``.
+
+    Words without a variable pass through whole; only substituted words are split at white
+    space, so a quoted literal keeps its spaces.
+    """
+    has_var = word.contains("$") & word.rlike(shell.VARIABLE_PATTERN)
     before = F.regexp_extract(word, f"^(.*?)({shell.VARIABLE_PATTERN})", 1)
-    has_var = word.rlike(shell.VARIABLE_PATTERN)
-    cut = F.when(has_var & before.rlike("[=<>!~]"), F.regexp_extract(word, r"^[^=<>!~]*", 0)) \
-        .otherwise(word)
+    cut = F.when(before.rlike("[=<>!~]"), F.regexp_extract(word, r"^[^=<>!~]*", 0)).otherwise(word)
     expanded = F.aggregate(F.sequence(F.lit(1), F.lit(shell.MAX_EXPANSION_ROUNDS)), cut,
                            lambda acc, r: F.when(acc.rlike(shell.VARIABLE_PATTERN),
                                                  _expand_once(acc, env)).otherwise(acc))
     unresolved = expanded.rlike(shell.VARIABLE_PATTERN)
     words = F.when(unresolved, F.array().cast("array<string>")).otherwise(
         F.filter(F.split(expanded, r"\s+"), lambda x: x != ""))
-    return F.struct(words.alias("words"), F.when(unresolved, expanded).alias("dropped"))
+    substituted = F.struct(words.alias("words"), F.when(unresolved, expanded).alias("dropped"))
+    plain = F.struct(F.array(word).alias("words"), F.lit(None).cast("string").alias("dropped"))
+    return F.when(has_var, substituted).otherwise(plain)
 
 
 def expand_variables(commands: DataFrame, bindings: DataFrame) -> DataFrame:

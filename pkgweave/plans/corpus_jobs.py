@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.names import package_key, strip_extras
 from ..operators import dockerfile as dk
 from ..operators import requirements as rq
-from ..session import work_dir
+from ..session import cut, work_dir
 from ..sources import manifests as mf
 from ..sources.tables import read_table
 from . import mining_jobs
@@ -98,7 +98,8 @@ class Corpus:
 
     @cached_property
     def instructions(self) -> DataFrame:
-        return dk.instructions(self.dockerfiles)
+        # Split once: bindings and commands both read the instructions.
+        return cut(dk.instructions(self.dockerfiles))
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -110,7 +111,7 @@ class Corpus:
 
     @cached_property
     def expanded(self) -> DataFrame:
-        return dk.expand_variables(self.commands, self.bindings)
+        return cut(dk.expand_variables(self.commands, self.bindings))
 
     @cached_property
     def apt(self) -> DataFrame:
@@ -122,7 +123,7 @@ class Corpus:
 
     @cached_property
     def requirement_mentions(self) -> DataFrame:
-        return rq.requirement_mentions(self.requirement_files)
+        return cut(rq.requirement_mentions(self.requirement_files))
 
     @cached_property
     def include_edges(self) -> DataFrame:

@@ -13,6 +13,7 @@ from ..operators import pysource as ps
 from ..operators import render
 from ..operators import resolve as rs
 from ..sources import registry as reg
+from ..session import cut
 from ..sources.tables import read_table
 from . import graph_jobs
 
@@ -57,7 +58,8 @@ class Inference:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return ps.parse_files(self.files, self.stdlib)
+        # Parsed once: imports, calls, resources and health all read this table.
+        return cut(ps.parse_files(self.files, self.stdlib))
 
     @cached_property
     def imports(self) -> DataFrame:
@@ -77,25 +79,25 @@ class Inference:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self._static.get("records") or reg.registry_records(self.table("registry_docs"))
+        return self._static.get("records") or cut(reg.registry_records(self.table("registry_docs")))
 
     @cached_property
     def valid(self) -> DataFrame:
-        return self._static.get("valid") or graph_jobs.validate(
-            graph_jobs.candidates_named(self.spark, self.root), self.records)
+        return self._static.get("valid") or cut(graph_jobs.validate(
+            graph_jobs.candidates_named(self.spark, self.root), self.records))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return self._static.get("edges") or graph_jobs.edges(self.spark, self.root, self.only)
+        return self._static.get("edges") or cut(graph_jobs.edges(self.spark, self.root, self.only))
 
     @cached_property
     def direct(self) -> DataFrame:
-        return rs.direct_dependencies(self.resources, self.candidates, self.valid,
-                                      reg.registered(self.records))
+        return cut(rs.direct_dependencies(self.resources, self.candidates, self.valid,
+                                          reg.registered(self.records)))
 
     @cached_property
     def transitive(self) -> DataFrame:
-        return rs.transitive_dependencies(self.direct, self.edges, self.valid)
+        return cut(rs.transitive_dependencies(self.direct, self.edges, self.valid))
 
     @cached_property
     def reach(self) -> DataFrame:
