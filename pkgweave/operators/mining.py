@@ -182,19 +182,16 @@ def one_to_one_edges(rules: DataFrame) -> DataFrame:
                          c_sys.alias("dst_system"), c_name.alias("dst"), "confidence", "lift")
 
 
-def heavy_hitters(baskets: DataFrame, fraction: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Items in at least ``fraction`` of the baskets, in bounded memory: ``item, est_freq``.
+def heavy_hitters(baskets: DataFrame, fraction: float = 0.01) -> DataFrame:
+    """Items in at least ``fraction`` of the baskets: ``item, est_freq``.
 
-    A one-pass frequent-items sketch (``DataFrame.freqItems``, at most ``1 / (fraction -
-    slack)`` counters per task) proposes candidates; every item above the target is among
-    them. The candidate list is therefore bounded by the threshold, not by the data, and is
-    broadcast to count the candidates exactly in a second pass.
+    Counts are exact: a partial (map-side) aggregation per task, whose hash map spills
+    instead of growing without bound, then one shuffle of per-task partial counts. The
+    output holds at most ``1 / fraction`` items. A one-pass frequent-items sketch was tried
+    first, but its merged per-partition summaries can miss items just above the threshold.
     """
     n = baskets.count()
-    items = baskets.select(F.explode(F.array_distinct("items")).alias("item"))
-    support = max(fraction - slack, 1e-4)
-    candidates = items.freqItems(["item"], support).select(F.explode("item_freqItems").alias("item"))
-    counts = (items.join(F.broadcast(candidates), "item")
+    counts = (baskets.select(F.explode(F.array_distinct("items")).alias("item"))
               .groupBy("item").agg(F.count(F.lit(1)).alias("est_freq")))
     return counts.filter(F.col("est_freq") >= F.lit(fraction * n)) \
         .select("item", F.col("est_freq").cast("bigint"))

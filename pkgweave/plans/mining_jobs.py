@@ -131,6 +131,12 @@ SELECT * FROM (
 WHERE rank <= 5
 """
 
+APPROX_ITEM_FREQUENCIES_SQL = f"""
+WITH b AS ({BASKETS_SQL}), e AS (SELECT DISTINCT line_no, unnest(items) AS item FROM b)
+SELECT item, count(*) AS est_freq FROM e GROUP BY item
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM b)
+"""
+
 BASKET_TEXT_EXPORT_SQL = f"""
 SELECT line_no, CAST(basket_id AS VARCHAR) || ' ' || array_to_string(items, ' ') AS line
 FROM ({BASKETS_SQL})

@@ -94,7 +94,8 @@ def test_mining_queries_match_duckdb(spark, sf001):
                       ("companion_recommendations", mj.COMPANION_RECOMMENDATIONS_SQL),
                       ("basket_text_export", mj.BASKET_TEXT_EXPORT_SQL),
                       ("basket_csv_export", mj.BASKET_CSV_EXPORT_SQL),
-                      ("rules_json_export", mj.ASSOCIATION_RULES_SQL)]:
+                      ("rules_json_export", mj.ASSOCIATION_RULES_SQL),
+                      ("approx_item_frequencies", mj.APPROX_ITEM_FREQUENCIES_SQL)]:
         assert_same(getattr(mj, name)(spark, sf001), sf001, sql)
 
 
