@@ -90,11 +90,13 @@ class Corpus:
 
     @cached_property
     def dockerfiles(self) -> DataFrame:
-        return self.current.filter(F.col("kind") == "Dockerfile")
+        # A URL names one file, so filtering fetches by kind first is the same as filtering the
+        # snapshot, and the predicate reaches the Parquet scan.
+        return mf.current_files(self.manifests, "Dockerfile")
 
     @cached_property
     def requirement_files(self) -> DataFrame:
-        return self.current.filter(F.col("kind") == "Requirements")
+        return mf.current_files(self.manifests, "Requirements")
 
     @cached_property
     def instructions(self) -> DataFrame:
