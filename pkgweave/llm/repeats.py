@@ -232,7 +232,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans").withColumn("tag", F.hash("text"))
     pieces = _pieces(docs, length)
-    again = pieces.groupBy("key").count().filter("count > 1").select("key")
+    # Stored, so that the join deals it out anew and can split the rows of a frequent anchor.
+    again = stash(pieces.groupBy("key").count().filter("count > 1").select("key"), "repeated-anchors")
     shared = stash(pieces.join(again, "key", "left_semi"), "shared-pieces")
     distinct = shared.groupBy(*PIECE).agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "start")).alias("at"))
