@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import os
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pkgweave.llm.texts import byte_column, table, word_blocks
+from pkgweave.llm.texts import byte_column, chunks, segments, table
 
 CONTEXTS = (2048, 1024, 512, 256)
 END = 1
@@ -30,29 +30,63 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, context int, step_group long")
 
 
+#: Texts of Latin letters, digits, marks and white space, whose parts can be encoded one by one.
+LATIN = re.compile("[\t-\r -~\u00a1-\u012f\u0131-\u024f]*")
+LETTER, DIGIT = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PARTS = re.compile(f"[{LETTER}]+|'(?:[stmd]|re|ve|ll)|[{DIGIT}]|[^\\s{LETTER}{DIGIT}]+")
+WORD_END = "</w>"
+
+
 class WordEncoder:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers, with a memory for words.
+    """Token ids of texts, as bytes of little-endian 32-bit numbers, with a memory for word parts.
 
-    For vocabularies that drop white space and never join words across it.
+    For vocabularies in lower case that drop white space, split words as ``PARTS`` does, and end
+    the last token of each part with ``WORD_END``. Parts recur far more often than whole words.
+    New ones are encoded together in one string and told apart by that ending.
     """
 
-    def __init__(self, definition: str, memory: int = 400_000):
+    def __init__(self, definition: str, memory: int = 500_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}
         self.memory = memory
 
-    def __call__(self, text: bytes) -> bytes:
-        parts = []
-        for words in word_blocks(text):
-            new = [w for w in set(words) if w not in self.known]
-            if new:
-                if len(self.known) + len(new) > self.memory:
-                    self.known, new = {}, list(set(words))
-                found = self.tokenizer.encode_batch_fast(
-                    [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            parts.extend(map(self.known.__getitem__, words))
-        return b"".join(parts)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _look_up(self, waiting: list[tuple[int, list[str]]], found: list[list[bytes]]) -> None:
+        distinct = set().union(*(parts for _, parts in waiting))
+        if len(self.known) + len(distinct) > self.memory:
+            self.known = {}
+        new = [part for part in distinct if part not in self.known]
+        if new:
+            ids = self._ids(" ".join(new))
+            cuts = np.concatenate([[0], np.flatnonzero(self.ends[ids]) + 1]).tolist()
+            if len(cuts) != len(new) + 1:
+                raise ValueError(f"the vocabulary does not end words with {WORD_END}")
+            data = ids.tobytes()
+            self.known.update((part, data[4 * a:4 * b]) for part, a, b in zip(new, cuts, cuts[1:]))
+        for i, parts in waiting:
+            found[i].append(b"".join(map(self.known.__getitem__, parts)))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        found, waiting, size = [[] for _ in texts], [], 0
+        for i, text in enumerate(texts):
+            # Other scripts and special tokens (they begin with "<|") are left to the tokenizer.
+            whole = text.decode("utf-8", "replace")
+            if not LATIN.fullmatch(whole) or "<|" in whole:
+                found[i].append(self._ids(whole).tobytes())
+                continue
+            for segment in segments(text):
+                waiting.append((i, PARTS.findall(segment.decode().lower())))
+                size += len(segment)
+                if size > 1 << 20:
+                    self._look_up(waiting, found)
+                    waiting, size = [], 0
+        self._look_up(waiting, found)
+        return [b"".join(parts) for parts in found]
 
 
 class Pool:
@@ -158,19 +192,19 @@ def pack(docs: DataFrame, definition: str, contexts: tuple[int, ...] = CONTEXTS,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, t) for v, t in zip(zip(*found[i:i + 4096]), types)], names=names)
 
-        for batch in chain(batches, [None]):
-            texts = byte_column(batch, "text") if batch is not None else []
-            ids = batch.column("doc_id").to_pylist() if batch is not None else []
-            for doc_id, text in zip(ids, texts):
-                found = encode(text.as_py()) + np.array(end, "<u4").tobytes()
-                n, number = len(found) // 4, number + 1
-                tokens[number] = doc_id, found
-                waiting += n
-                whole = n - n % contexts[0]
-                for start in range(0, whole, contexts[0]):
-                    pool.put(number, start, contexts[0])
-                if n > whole:
-                    pool.put(number, whole, n - whole)
+        for batch in batches:
+            column, ids = byte_column(batch, "text"), batch.column("doc_id").to_pylist()
+            for first, last in chunks(column):
+                for doc_id, found in zip(ids[first:last], encode(column[first:last].to_pylist())):
+                    found += np.array(end, "<u4").tobytes()
+                    n, number = len(found) // 4, number + 1
+                    tokens[number] = doc_id, found
+                    waiting += n
+                    whole = n - n % contexts[0]
+                    for start in range(0, whole, contexts[0]):
+                        pool.put(number, start, contexts[0])
+                    if n > whole:
+                        pool.put(number, whole, n - whole)
                 if waiting >= block_tokens:
                     yield from rows(fill(pool, contexts, False))
                     left = {doc for at in pool.pieces.values() for doc, _ in at}

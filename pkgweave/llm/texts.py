@@ -56,12 +56,16 @@ def chunks(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_blocks(text: bytes, size: int = 1 << 21) -> Iterator[list[bytes]]:
-    """The words of a text, in lists of about ``size`` bytes of text."""
+def segments(text: bytes, size: int = 1 << 21) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes, cut at white space."""
     at = 0
     while at < len(text):
         cut = _SPACE.search(text, at + size) if at + size < len(text) else None
         end = cut.start() if cut else len(text)
-        if words := text[at:end].split():
-            yield words
+        yield text[at:end]
         at = end
+
+
+def word_blocks(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, in lists for parts of bounded size."""
+    return filter(None, map(bytes.split, segments(text)))
