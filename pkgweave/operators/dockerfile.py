@@ -34,15 +34,23 @@ INSTRUCTION_SCHEMA = T.StructType([
 ])
 
 _CONTINUED = re.compile(r"\\[ \t]*$")
-_HEREDOC = re.compile(r"<<-?\s*[\"']?(\w+)[\"']?")
+# Escapes, quoted strings, arithmetic and here-strings come first, so that a << inside them opens nothing.
+_REDIRECTION = re.compile(
+    r"""\\.|'[^']*'|"(?:\\.|[^"\\])*"|\(\(.*?\)\)|<<<|<<-?[ \t]*(?P<quote>["']?)(?P<word>\w+)(?P=quote)""", re.DOTALL)
 KEPT_OPS = ("ENV", "RUN")
 
 
+def _heredoc_word(command: str) -> str | None:
+    """The closing word of the first here-document that ``command`` opens."""
+    return next((m["word"] for m in _REDIRECTION.finditer(command) if m["word"]), None)
+
+
 def split_instructions(text: str) -> list[tuple[int, str, str, str | None]]:
     """ENV and RUN instructions of one Dockerfile: ``(instr_no, op, arg, error)``.
 
     A line ending in a backslash joins the next; comment lines are dropped, also inside a
-    continuation; a here-document's body belongs to its instruction, which is flagged.
+    continuation; a here-document's body belongs to its instruction, which is flagged. One that is
+    never closed has no body, so the instructions after it count.
     ``instr_no`` counts every instruction of the file.
     """
     lines = text.split("\n")
@@ -63,14 +71,12 @@ def split_instructions(text: str) -> list[tuple[int, str, str, str | None]]:
                 break
             logical = logical + " " + lines[i]
             i += 1
+        if not logical.strip():
+            continue
         error = None
-        here = _HEREDOC.search(logical)
-        if here:
+        if word := _heredoc_word(logical):
             error = "heredoc"
-            word = here.group(1)
-            while i < len(lines) and lines[i].strip() != word:
-                i += 1
-            i += 1
+            i = next((j + 1 for j in range(i, len(lines)) if lines[j].strip() == word), i)
         n += 1
         parts = logical.strip().split(None, 1)
         op = parts[0].upper()
@@ -102,8 +108,8 @@ def instructions(files: DataFrame) -> DataFrame:
     return files.select("url", "text").mapInArrow(_instructions_batches, INSTRUCTION_SCHEMA)
 
 
-# name=value pairs of an ENV list; a value may be quoted and then hold spaces.
-ENV_PAIR_PATTERN = r"""([^\s=]+)=("[^"]*"|'[^']*'|\S*)"""
+# name=value pairs of an ENV list; quoted parts of a value may hold spaces.
+ENV_PAIR_PATTERN = r"""([^\s=]+)=((?:"[^"]*"|'[^']*'|\S)*)"""
 
 
 def _unquote_once(v: Column) -> Column:
@@ -155,13 +161,21 @@ def _expand_once(word: Column, env: Column) -> Column:
         F.try_element_at(found, i + 1), F.lit("")))), "")
 
 
+# White space of a quoted word, and what stands for it while variables are replaced.
+_OWN_SPACES, _HELD_SPACES = " \t\n\r", "\ue000\ue001\ue002\ue003"
+
+
 def _expand_word(word: Column, env: Column) -> Column:
     """``struct(words, dropped)`` for one RUN word under the bindings ``env``.
 
-    Words without a variable pass through whole; only substituted words are split at white
-    space, so a quoted literal keeps its spaces.
+    A word is split at white space that comes from a value, not at its own.
     """
+    def restored(w: Column) -> Column:
+        return F.translate(w, _HELD_SPACES, _OWN_SPACES)
+
+    plain = F.struct(F.array(word).alias("words"), F.lit(None).cast("string").alias("dropped"))
     has_var = word.contains("$") & word.rlike(shell.VARIABLE_PATTERN)
+    word = F.translate(word, _OWN_SPACES, _HELD_SPACES)
     before = F.regexp_extract(word, f"^(.*?)({shell.VARIABLE_PATTERN})", 1)
     cut = F.when(before.rlike("[=<>!~]"), F.regexp_extract(word, r"^[^=<>!~]*", 0)).otherwise(word)
     expanded = F.aggregate(F.sequence(F.lit(1), F.lit(shell.MAX_EXPANSION_ROUNDS)), cut,
@@ -169,9 +183,8 @@ def _expand_word(word: Column, env: Column) -> Column:
                                                  _expand_once(acc, env)).otherwise(acc))
     unresolved = expanded.rlike(shell.VARIABLE_PATTERN)
     words = F.when(unresolved, F.array().cast("array<string>")).otherwise(
-        F.filter(F.split(expanded, r"\s+"), lambda x: x != ""))
-    substituted = F.struct(words.alias("words"), F.when(unresolved, expanded).alias("dropped"))
-    plain = F.struct(F.array(word).alias("words"), F.lit(None).cast("string").alias("dropped"))
+        F.transform(F.filter(F.split(expanded, r"\s+"), lambda x: x != ""), restored))
+    substituted = F.struct(words.alias("words"), F.when(unresolved, restored(expanded)).alias("dropped"))
     return F.when(has_var, substituted).otherwise(plain)
 
 

@@ -4,9 +4,9 @@ Each round expands the last frontier by one step (a join), de-duplicates it and
 already reached. Reached rows are kept as the list of per-round frontiers, each reliably
 checkpointed, so nothing is rewritten and a lost executor costs at most the current round.
 
-The "already reached" test picks its plan from the checked size of the new rows: a small
-round broadcasts its rows and scans the reached parts once with no shuffle of them; a large
-round uses a shuffled anti join. The loop fails at ``max_rounds`` instead of truncating.
+Of the rows already reached only those that come up again matter, so they are narrowed down to
+the new rows' keys first; adaptive execution picks both joins by size. The loop fails instead of
+truncating if rows are left after ``max_rounds``.
 """
 
 from __future__ import annotations
@@ -14,12 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..session import cut
 
-BROADCAST_ROWS = 200_000
-
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -29,7 +26,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def expand(start: DataFrame, step: Callable[[DataFrame, int], DataFrame], keys: list[str],
-           max_rounds: int, what: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+           max_rounds: int, what: str) -> DataFrame:
     """Rows reachable from ``start`` by repeated ``step(frontier, round)``, each key once.
 
     A row's non-key columns come from the round that first reached it.
@@ -39,20 +36,15 @@ def expand(start: DataFrame, step: Callable[[DataFrame, int], DataFrame], keys:
     size = frontier.count()
     rounds = 0
     while size > 0:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"{what} did not finish within {max_rounds} rounds")
         rounds += 1
         nxt = cut(step(frontier, rounds).dropDuplicates(keys))
-        n = nxt.count()
-        if n == 0:
+        if nxt.isEmpty():
             break
         seen = _union([p.select(*keys) for p in parts])
-        if n <= broadcast_rows:
-            known = seen.join(F.broadcast(nxt.select(*keys)), keys, "left_semi")
-            frontier = nxt.join(F.broadcast(known), keys, "left_anti")
-        else:
-            frontier = nxt.join(seen, keys, "left_anti")
-        frontier = cut(frontier)
+        known = seen.join(nxt.select(*keys), keys, "left_semi")
+        frontier = cut(nxt.join(known, keys, "left_anti"))
         size = frontier.count()
+        if size and rounds > max_rounds:
+            raise RuntimeError(f"{what} did not finish within {max_rounds} rounds")
         parts.append(frontier)
     return _union(parts)

@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from ..functions.ranking import global_rank
 from ..session import cut
 
-MAX_RULE_ITEMSET = 20
-
 
 def min_count_for(n: int, fraction: float) -> int:
     """Absolute support threshold ``ceil(fraction * n)``."""
@@ -138,29 +136,28 @@ def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.7,
                       min_consequent: int = 1) -> DataFrame:
     """All rules ``A -> C`` with ``A + C`` a frequent set and confidence >= ``min_confidence``.
 
-    Every split of a set into two non-empty parts is tried, so consequents may hold several
-    items. ``itemsets`` needs ``items, freq`` and must be closed under subsets, as miners give.
+    Consequents may hold several items. They grow item by item, and only from those that passed:
+    moving an item to the consequent never raises the confidence. So sets of any length are fine.
+    ``itemsets`` needs ``items, freq`` and must be closed under subsets, as miners give, with
+    items in ascending order.
     """
     sets = cut(itemsets.select("items", "freq"))
-    longest = sets.agg(F.max(F.size("items"))).first()[0] or 0
-    if longest > MAX_RULE_ITEMSET:
-        raise ValueError(f"itemsets of {longest} items would give 2^{longest} rule splits; "
-                         f"raise the support threshold")
-    splits = (sets.filter(F.size("items") >= 2)
-              .select("items", "freq",
-                      F.explode(F.sequence(F.lit(1),
-                                           F.expr("cast(shiftleft(1, size(items)) - 2 as int)")))
-                      .alias("mask"))
-              .select(F.col("items").alias("s"), F.col("freq"),
-                      F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("antecedent"),
-                      F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1) = 0)").alias("consequent")))
-    if min_consequent > 1:
-        splits = splits.filter(F.size("consequent") >= min_consequent)
     a = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("freq_a"))
     c = sets.select(F.col("items").alias("consequent"), F.col("freq").alias("freq_c"))
-    rules = (splits.join(a, "antecedent").join(c, "consequent")
-             .withColumn("confidence", F.col("freq") / F.col("freq_a"))
-             .filter(F.col("confidence") >= F.lit(min_confidence)))
+    tried = sets.filter(F.size("items") >= 2).select(
+        "items", "freq", F.explode(F.transform("items", lambda x: F.array(x))).alias("consequent"))
+    passed = None
+    while True:
+        found = cut(tried.withColumn("antecedent", F.array_except("items", "consequent")).join(a, "antecedent")
+                    .withColumn("confidence", F.col("freq") / F.col("freq_a"))
+                    .filter(F.col("confidence") >= F.lit(min_confidence)))
+        passed = found if passed is None else passed.unionByName(found)
+        if found.filter(F.size("antecedent") > 1).isEmpty():
+            break
+        later = F.filter("antecedent", lambda x: x > F.element_at("consequent", -1))
+        tried = (found.filter(F.size("antecedent") > 1).withColumn("item", F.explode(later))
+                 .select("items", "freq", F.concat("consequent", F.array("item")).alias("consequent")))
+    rules = passed.filter(F.size("consequent") >= min_consequent).join(c, "consequent")
     return rules.select(
         "antecedent", "consequent", F.col("freq").cast("bigint").alias("freq"),
         (F.col("freq") / F.lit(float(n))).alias("support"), "confidence",
@@ -197,19 +194,17 @@ def heavy_hitters(baskets: DataFrame, fraction: float = 0.01) -> DataFrame:
         .select("item", F.col("est_freq").cast("bigint"))
 
 
-def sampled_itemsets(baskets: DataFrame, min_fraction: float = 0.02,
-                     sample_size: int = 200_000, seed: int = 17) -> DataFrame:
-    """Frequent itemsets estimated from a Bernoulli sample: ``items, est_support``.
+def sampled_itemsets(baskets: DataFrame, min_fraction: float = 0.02, sample_size: int = 200_000,
+                     margin: float = 0.9, seed: int = 17) -> DataFrame:
+    """Frequent itemsets whose candidates come from a sample: ``items, est_support``.
 
-    The sample holds about ``sample_size`` baskets whatever the corpus size, so the mining
-    cost is bounded; supports are estimated within a few tenths of a percent (binomial error
-    at that sample size). With fewer baskets than ``sample_size`` every basket is used.
+    About ``sample_size`` baskets are mined, at a threshold lowered by ``margin``, which is six
+    standard errors at that size, so sets close to the real threshold are not missed. One pass
+    over all baskets then counts the candidates, which makes the supports exact.
     """
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, est_support double")
-    fraction = min(1.0, sample_size / n)
-    sample = baskets if fraction >= 1.0 else baskets.sample(False, fraction, seed)
-    m = sample.count()
-    sets = frequent_itemsets_weighted(weighted_baskets(sample), m, max(min_count_for(m, min_fraction), 1))
-    return sets.select("items", F.col("support").alias("est_support"))
+    share = min(1.0, sample_size / max(1, baskets.count()))
+    sample = cut(weighted_baskets(baskets.sample(False, share, seed)))
+    m = int(sample.agg(F.sum("weight")).first()[0] or 0)
+    sets = frequent_itemsets_weighted(sample, m, max(min_count_for(m, margin * min_fraction), 1))
+    return (itemset_support(baskets, sets.select("items")).filter(F.col("support") >= min_fraction)
+            .select("items", F.col("support").alias("est_support")))

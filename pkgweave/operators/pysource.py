@@ -40,72 +40,53 @@ def read_sources(projects: DataFrame, sources: DataFrame) -> DataFrame:
             .select("project_id", "path", "content"))
 
 
-def _dotted(node) -> list[str] | None:
-    parts = []
-    while isinstance(node, ast.Attribute):
-        parts.append(node.attr)
-        node = node.value
-    if isinstance(node, ast.Name):
-        parts.append(node.id)
-        return parts[::-1]
-    return None
-
-
-class _CallCollector(ast.NodeVisitor):
-    """Called names in source order, with import aliases and simple assignments resolved."""
-
-    def __init__(self, stdlib: frozenset):
-        self.stdlib = stdlib
-        self.bindings: dict[str, str] = {}
-        self.calls: set[str] = set()
-
-    def visit_Import(self, node):
-        for a in node.names:
-            if a.asname:
-                self.bindings[a.asname] = a.name
-            else:
-                top = a.name.split(".")[0]
-                self.bindings[top] = top
-        self.generic_visit(node)
-
-    def visit_ImportFrom(self, node):
-        if node.level == 0 and node.module:
-            std = node.module.split(".")[0] in self.stdlib
-            for a in node.names:
-                if a.name == "*":
-                    continue
-                self.bindings[a.asname or a.name] = a.name if std else f"{node.module}.{a.name}"
-        self.generic_visit(node)
-
-    def _resolve(self, parts: list[str]) -> str:
-        head = self.bindings.get(parts[0], parts[0])
-        return ".".join([head] + parts[1:])
-
-    def visit_Assign(self, node):
-        chain = _dotted(node.value)
-        if chain is not None:
-            resolved = self._resolve(chain)
-            for target in node.targets:
-                if isinstance(target, ast.Name):
-                    self.bindings[target.id] = resolved
-        self.generic_visit(node)
-
-    def _segments(self, node) -> tuple[str, list[str], bool]:
-        if isinstance(node, ast.Name):
-            return node.id, [], True
+def _in_source_order(tree: ast.AST):
+    """Every node of ``tree``, parents before children; an explicit stack allows any depth."""
+    ahead = [tree]
+    while ahead:
+        node = ahead.pop()
+        yield node
+        ahead.extend(reversed(list(ast.iter_child_nodes(node))))
+
+
+def _dotted_name(node: ast.AST, aliases: dict[str, str], through_calls: bool) -> str | None:
+    """``a.b.c`` for an attribute chain, with an alias in first place replaced.
+
+    With ``through_calls`` a call inside the chain counts as what it calls, and any other start
+    is named after its kind of node; otherwise such chains have no name.
+    """
+    names = []
+    while isinstance(node, ast.Attribute) or through_calls and isinstance(node, ast.Call):
         if isinstance(node, ast.Attribute):
-            head, rest, named = self._segments(node.value)
-            return head, rest + [node.attr], named
-        if isinstance(node, ast.Call):
-            return self._segments(node.func)
-        return type(node).__name__.lower(), [], False
-
-    def visit_Call(self, node):
-        head, rest, named = self._segments(node.func)
-        if named:
-            head = self.bindings.get(head, head)
-        self.calls.add(".".join([head] + rest))
-        self.generic_visit(node)
+            names.append(node.attr)
+        node = node.value if isinstance(node, ast.Attribute) else node.func
+    if isinstance(node, ast.Name):
+        names.append(aliases.get(node.id, node.id))
+    elif through_calls:
+        names.append(type(node).__name__.lower())
+    else:
+        return None
+    return ".".join(reversed(names))
+
+
+def called_names(tree: ast.AST, stdlib: frozenset) -> set[str]:
+    """Called names of a file, with import aliases and simple assignments before a call resolved."""
+    aliases: dict[str, str] = {}
+    calls = set()
+    for node in _in_source_order(tree):
+        match node:
+            case ast.Call():
+                calls.add(_dotted_name(node.func, aliases, True))
+            case ast.Assign() if (name := _dotted_name(node.value, aliases, False)) is not None:
+                aliases.update((t.id, name) for t in node.targets if isinstance(t, ast.Name))
+            case ast.Import():
+                for item in node.names:
+                    top = item.name.partition(".")[0]
+                    aliases[item.asname or top] = item.name if item.asname else top
+            case ast.ImportFrom(level=0, module=str(module)):
+                prefix = "" if module.partition(".")[0] in stdlib else f"{module}."
+                aliases.update((i.asname or i.name, prefix + i.name) for i in node.names if i.name != "*")
+    return calls
 
 
 def parse_source(text: str, stdlib: frozenset) -> tuple[list[str], list[str]] | None:
@@ -126,12 +107,7 @@ def parse_source(text: str, stdlib: frozenset) -> tuple[list[str], list[str]] |
             if n not in seen:
                 seen.add(n)
                 modules.append(n)
-    collector = _CallCollector(stdlib)
-    try:
-        collector.visit(tree)
-    except RecursionError:
-        return None
-    return modules, sorted(collector.calls)
+    return modules, sorted(called_names(tree, stdlib))
 
 
 def _parse_batches(stdlib: frozenset):
@@ -198,7 +174,7 @@ def imported_resources(imports: DataFrame, stdlib_modules: DataFrame) -> DataFra
     mods = imports.filter(F.col("module").isNotNull()).select(
         "project_id", F.col("module").alias("resource"),
         F.substring_index("module", ".", 1).alias("_top"))
-    return (mods.join(F.broadcast(std), "_top", "left_anti")
+    return (mods.join(std, "_top", "left_anti")
             .select("project_id", "resource").distinct())
 
 

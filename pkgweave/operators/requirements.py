@@ -27,8 +27,8 @@ def _line_words(line: Column) -> Column:
                   & ~lead.startswith("--editable")))
     body = F.regexp_replace(line, r"(^|\s)#.*$", "")
     body = F.substring_index(body, ";", 1)
-    # Glue a spaced version tail to its name, so 'a ~= 1.0' stays one requirement.
-    body = F.regexp_replace(body, r"\s*([=<>!~]+)\s*", "$1")
+    # Glue a spaced version list to its name, so 'a >= 1.0 , < 2.0' stays one requirement.
+    body = F.regexp_replace(body, r"\s*([=<>!~]+|,)\s*", "$1")
     body = F.regexp_replace(body, r"^\s+|\s+$", "")
     words = F.filter(F.split(body, r"\s+"), lambda w: w != "")
     return F.when(skipped, F.array().cast("array<string>")).otherwise(words)

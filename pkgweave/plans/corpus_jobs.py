@@ -181,8 +181,9 @@ class Corpus:
 
 
 def _write_text_lines(b: DataFrame, path: str) -> None:
-    lines = b.filter(F.col("basket_id").isNotNull()) \
-        .select(F.concat_ws(" ", F.col("basket_id").cast("string"), F.array_join("items", " ")).alias("line"))
+    """One line per basket, id first; a basket without an id gets one derived from its file's URL."""
+    own_id = F.coalesce("basket_id", F.shiftrightunsigned(F.xxhash64("url"), 1)).cast("string")
+    lines = b.select(F.concat_ws(" ", own_id, F.array_join("items", " ")).alias("line"))
     lines.write.mode("errorifexists").text(path)
 
 

@@ -68,5 +68,6 @@ def streaming_frequent_itemsets(spark: SparkSession, source_path: str, state_dir
 
     common.run_available(basket_source(spark, source_path), handle, f"{state_dir}/checkpoint")
     latest = spark.read.parquet(result_path)
-    last = latest.agg(F.max("batch_id")).first()[0]
+    # The last batch that brought baskets counts, even if it left no set frequent.
+    last = spark.read.parquet(f"{state_dir}/weighted").agg(F.max("batch_id")).first()[0]
     return latest.filter(F.col("batch_id") == last).select("items", "freq", "support")
