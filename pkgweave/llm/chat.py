@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import groupby, islice
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -84,7 +84,7 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns, lea
         found = []
         for conv_id, rows in groupby(turns, key=lambda row: row[0]):
             first = 0
-            while part := [(role, text) for (_, role, text), _ in zip(rows, range(window))]:
+            while part := [(role, text) for _, role, text in islice(rows, window)]:
                 for i, span in enumerate(spans(part, template, first, learn)):
                     found.append((conv_id, first + i, *span))
                 first += len(part)
