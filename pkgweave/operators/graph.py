@@ -9,6 +9,10 @@ AQE's skew handling splits what remains.
 Closure is a breadth-first frontier loop for all sources at once: each round joins the
 frontier with the edges, removes pairs already reached (anti join) and checkpoints the new
 state, so rounds never re-run earlier ones and a lost executor costs one round at most.
+
+Where only the sizes of reach or common reach matter, no pairs are built: each vertex keeps what it
+reaches as bitmaps, one bit for each vertex, and takes over those of its successors until none
+changes.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import package_key
+from ..functions.ranking import global_rank
 from ..session import cut
 from . import frontier
 
@@ -92,7 +97,8 @@ class IndexedGraph:
 
     def __init__(self, edges: DataFrame):
         e = cut(edges.select(*EDGE_COLS).distinct())
-        self.ids = cut(vertices(e).withColumn("vid", F.monotonically_increasing_id()))
+        self.ids = cut(global_rank(vertices(e), [F.col("system"), F.col("key")], "vid")
+                       .withColumn("vid", F.col("vid").cast("long")))
         src = self.ids.select(F.col("system").alias("src_system"), F.col("key").alias("src_key"),
                               F.col("vid").alias("src"))
         dst = self.ids.select(F.col("system").alias("dst_system"), F.col("key").alias("dst_key"),
@@ -118,6 +124,34 @@ class IndexedGraph:
 
         return frontier.expand(start, advance, ["src", "dst"], max_rounds, "closure")
 
+    def reach_sets(self, backwards: bool = False, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+        """What each vertex reaches, itself included, as bitmaps: ``vid, part, bits``.
+
+        ``backwards`` gives what reaches it instead. Only sets that grew in the last round are
+        handed on, so there are as many rounds as steps in the longest of the shortest paths.
+        """
+        vid, after = ("dst", "src") if backwards else ("src", "dst")
+        links = self.edges.filter("src <> dst").select(F.col(vid).alias("vid"), F.col(after).alias("next"))
+        sets = cut(links.union(self.ids.select("vid", "vid"))
+                   .groupBy("vid", F.bitmap_bucket_number("next").alias("part"))
+                   .agg(F.bitmap_construct_agg(F.bitmap_bit_position("next")).alias("bits"))
+                   .withColumn("grew", F.lit(True)))
+        for _ in range(max_rounds):
+            handed = (sets.filter("grew").select(F.col("vid").alias("next"), "part", "bits")
+                      .join(links, "next").select("vid", "part", "bits", F.lit(0).cast("long").alias("size")))
+            sets = cut(sets.select("vid", "part", "bits", F.bitmap_count("bits").alias("size")).union(handed)
+                       .groupBy("vid", "part")
+                       .agg(F.bitmap_or_agg("bits").alias("bits"), F.max("size").alias("size"))
+                       .select("vid", "part", "bits", (F.bitmap_count("bits") > F.col("size")).alias("grew")))
+            if sets.filter("grew").isEmpty():
+                return sets.drop("grew")
+        raise RuntimeError(f"reach did not settle within {max_rounds} rounds")
+
+
+def set_sizes(sets: DataFrame) -> DataFrame:
+    """Number of vertices in each set of :meth:`IndexedGraph.reach_sets`: ``vid, n_reached``."""
+    return sets.groupBy("vid").agg(F.sum(F.bitmap_count("bits")).alias("n_reached"))
+
 
 def closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
             sources: DataFrame | None = None) -> DataFrame:
@@ -141,31 +175,22 @@ def closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS,
     return out
 
 
-def reach_counts(g: IndexedGraph, pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("reach_size"))
-
-
 def reach_sizes(edges: DataFrame) -> DataFrame:
     """Per vertex: packages reachable including itself, and distinct direct successors."""
     g = IndexedGraph(edges)
-    reach = reach_counts(g, g.closure())
     direct = g.edges.groupBy(F.col("src").alias("vid")).agg(F.count(F.lit(1)).alias("n_direct"))
-    out = g.ids.join(reach, "vid").join(direct, "vid", "left")
-    return out.select("system", "key", F.col("reach_size").cast("bigint"),
+    out = g.ids.join(set_sizes(g.reach_sets()), "vid").join(direct, "vid", "left")
+    return out.select("system", "key", F.col("n_reached").alias("reach_size"),
                       F.coalesce("n_direct", F.lit(0)).cast("bigint").alias("n_direct"))
 
 
 def reverse_dependents(edges: DataFrame) -> DataFrame:
     """Per vertex: other vertices it is reachable from, and other vertices with an edge to it."""
     g = IndexedGraph(edges)
-    pairs = g.closure()
-    deps = pairs.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("vid")) \
-        .agg(F.count(F.lit(1)).alias("n_dependents"))
     direct = g.edges.filter(F.col("src") != F.col("dst")).groupBy(F.col("dst").alias("vid")) \
         .agg(F.count(F.lit(1)).alias("n_direct_dependents"))
-    return (g.ids.join(deps, "vid", "left").join(direct, "vid", "left")
-            .select("system", "key",
-                    F.coalesce("n_dependents", F.lit(0)).cast("bigint").alias("n_dependents"),
+    return (g.ids.join(set_sizes(g.reach_sets(backwards=True)), "vid").join(direct, "vid", "left")
+            .select("system", "key", (F.col("n_reached") - 1).alias("n_dependents"),
                     F.coalesce("n_direct_dependents", F.lit(0)).cast("bigint")
                     .alias("n_direct_dependents")))
 
@@ -173,21 +198,21 @@ def reverse_dependents(edges: DataFrame) -> DataFrame:
 def cycles(edges: DataFrame) -> DataFrame:
     """Packages on a dependency cycle, grouped into strongly connected components.
 
-    Two packages share a component when each reaches the other: the closure joined with its
-    own reverse gives, per package, its component members.
+    Two packages reach each other exactly when both reach the same packages, themselves
+    included. So components are groups of equal reach, told apart by a digest of the bitmaps.
     """
     g = IndexedGraph(edges)
-    pairs = g.closure().select("src", "dst")
-    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = g.named(pairs.join(back, ["src", "dst"]), "dst", "m_system", "m_key")
-    comp = mutual.groupBy(F.col("src").alias("vid")).agg(
-        F.min(F.concat_ws(":", "m_system", "m_key")).alias("component"),
-        F.count(F.lit(1)).alias("size"))
+    part = F.concat_ws(":", "part", F.sha2("bits", 256))
+    reach = cut(g.reach_sets().groupBy("vid")
+                .agg(F.sha2(F.array_join(F.array_sort(F.collect_list(part)), ","), 256).alias("reach"))
+                .join(g.ids, "vid"))
+    comp = reach.groupBy("reach").agg(F.min(F.concat_ws(":", "system", "key")).alias("component"),
+                                      F.count(F.lit(1)).alias("size"))
     loops = g.edges.filter(F.col("src") == F.col("dst")).select(F.col("src").alias("vid"),
                                                                  F.lit(True).alias("_loop"))
-    return (g.ids.join(comp, "vid").join(loops, "vid", "left")
+    return (reach.join(comp, "reach").join(loops, "vid", "left")
             .filter((F.col("size") >= 2) | F.col("_loop").isNotNull())
-            .select("system", "key", "component", F.col("size").cast("bigint")))
+            .select("system", "key", "component", "size"))
 
 
 def approx_reach_sizes(edges: DataFrame, lg_config_k: int = 12,

@@ -103,11 +103,7 @@ class Inference:
     def reach(self) -> DataFrame:
         if "reach" in self._static:
             return self._static["reach"]
-        pkgs = (self.direct.select("system", "key")
-                .unionByName(self.transitive.select("system", "key")).distinct())
-        g = graph.IndexedGraph(self.edges)
-        ids = pkgs.join(g.ids, ["system", "key"]).select("vid")
-        return g.ids.join(graph.reach_counts(g, g.closure(ids)), "vid").select("system", "key", "reach_size")
+        return graph.reach_sizes(self.edges)
 
     @cached_property
     def ordered(self) -> DataFrame:
