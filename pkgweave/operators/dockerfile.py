@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import shell
+from ..functions.names import package_key
 
 # Ship this module's worker code with the tasks, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -217,13 +218,17 @@ def _after_install(words: Column) -> Column:
                                    F.greatest(F.size(words) - idx, F.lit(0)).cast("int")))
 
 
-def apt_names(args: Column) -> Column:
-    """Package names among apt-get arguments after ``install``."""
-    kept = F.filter(args, lambda w, i: ~(
+def apt_targets(args: Column) -> Column:
+    """Packages among apt-get arguments after ``install``, with their versions."""
+    return F.filter(args, lambda w, i: ~(
         w.isin(shell.APT_COMMAND_WORDS) | w.startswith("-") | w.contains("::")
         | F.coalesce(F.when(i > 0, F.try_element_at(args, i).isin(shell.APT_VALUE_OPTIONS)),
                      F.lit(False))))
-    return F.filter(F.transform(kept, lambda w: F.substring_index(w, "=", 1)), lambda w: w != "")
+
+
+def apt_names(args: Column) -> Column:
+    """Package names among apt-get arguments after ``install``."""
+    return F.filter(F.transform(apt_targets(args), lambda w: F.substring_index(w, "=", 1)), lambda w: w != "")
 
 
 def pip_targets_of(args: Column) -> Column:
@@ -278,6 +283,27 @@ def pip_mentions(expanded: DataFrame, prefixes: list[list[str]] = DEFAULT_PIP_PR
     return _number(rows, ["instr_no", "cmd_no", "w"]).select("url", "pos", "system", "kind", "name")
 
 
+#: A package with one exact version: name, [extras], operator, version without wildcard or variable.
+PIP_PIN = r"^([^=<>!~\[\s]+)(?:\[[^\]]*\])?==([^=<>!~,;*$\s]+)$"
+APT_PIN = r"^([^=<>!~\s]+)=([^=*$\s]+)$"
+
+
+def pins(targets: DataFrame) -> DataFrame:
+    """Exact versions among install targets (``url, system, target``): ``url, system, key, version``."""
+    def part(i: int) -> Column:
+        return F.when(F.col("system") == "apt", F.regexp_extract("target", APT_PIN, i)) \
+            .otherwise(F.regexp_extract("target", PIP_PIN, i))
+
+    return (targets.select("url", "system", package_key(F.col("system"), part(1)).alias("key"),
+                           part(2).alias("version")).filter(F.col("version") != ""))
+
+
+def apt_command_targets(expanded: DataFrame, prefixes: list[list[str]] = DEFAULT_APT_PREFIXES) -> DataFrame:
+    """Packages that Dockerfile commands install with apt-get, as written: ``url, target``."""
+    args = _after_install(_after_prefix(F.col("words"), prefixes))
+    return expanded.select("url", F.explode(apt_targets(args)).alias("target"))
+
+
 def unbound_variables(expanded: DataFrame) -> DataFrame:
     """Per file and variable, the dropped words that name it first."""
     d = expanded.select("url", "instr_no", F.explode("dropped").alias("word"))

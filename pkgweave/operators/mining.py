@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +108,12 @@ def frequent_itemsets(baskets: DataFrame, min_fraction: float = 0.02,
     return frequent_itemsets_weighted(weighted_baskets(baskets), n, max(threshold, 1), max_len)
 
 
+def _anchored(sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct set of ``items`` with its rarest item as ``anchor``."""
+    return (sets.select("items", F.explode("items").alias("item")).join(counts, "item")
+            .groupBy("items").agg(F.min_by("item", F.struct("freq", "item")).alias("anchor")))
+
+
 def itemset_support(baskets: DataFrame, query_sets: DataFrame) -> DataFrame:
     """Fraction of baskets containing each query set (``items``): ``items, freq, support``.
 
@@ -118,13 +125,9 @@ def itemset_support(baskets: DataFrame, query_sets: DataFrame) -> DataFrame:
     weighted = cut(weighted_baskets(baskets))
     counts = _item_counts(weighted)
     queries = query_sets.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
-    anchored = (queries.select("items", F.explode("items").alias("item"))
-                .join(counts, "item")
-                .groupBy("items")
-                .agg(F.min_by("item", F.struct("freq", "item")).alias("anchor")))
     by_item = weighted.select(F.col("items").alias("b_items"), "weight",
                               F.explode("items").alias("anchor"))
-    matched = (anchored.join(by_item, "anchor")
+    matched = (_anchored(queries, counts).join(by_item, "anchor")
                .filter(F.forall("items", lambda x: F.array_contains(F.col("b_items"), x)))
                .groupBy("items").agg(F.sum("weight").alias("freq")))
     return (queries.join(matched, "items", "left")
@@ -164,6 +167,50 @@ def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.7,
         (F.col("confidence") / (F.col("freq_c") / F.lit(float(n)))).alias("lift"))
 
 
+def missing_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """What baskets lack by one-item rules: ``items`` (the basket), ``item, confidence, n_rules``.
+
+    A rule applies to a basket with all of its antecedent but not its consequent. Equal baskets
+    are judged once, and rules meet only the baskets that hold their rarest item.
+    """
+    weighted = cut(weighted_baskets(baskets))
+    single = rules.filter(F.size("consequent") == 1).select(
+        F.col("antecedent").alias("needs"), F.col("consequent")[0].alias("item"), "confidence")
+    anchors = _anchored(single.select(F.col("needs").alias("items")).distinct(), _item_counts(weighted))
+    by_item = weighted.select("items", F.explode("items").alias("anchor"))
+    return (single.join(anchors.withColumnRenamed("items", "needs"), "needs").join(by_item, "anchor")
+            .filter(F.forall("needs", lambda x: F.array_contains("items", x)) & ~F.array_contains("items", F.col("item")))
+            .groupBy("items", "item").agg(F.max("confidence").alias("confidence"),
+                                          F.count(F.lit(1)).alias("n_rules")))
+
+
+def rule_changes(before: DataFrame, after: DataFrame, rules: DataFrame) -> DataFrame:
+    """Exact confidence of ``rules`` (``antecedent, consequent``) in two sets of baskets.
+
+    A confidence is null where no basket holds the antecedent; ``change`` is then null as well.
+    """
+    pairs = cut(rules.select("antecedent", "consequent").distinct()
+                .withColumn("both", F.array_sort(F.concat("antecedent", "consequent"))))
+    sets = pairs.select(F.col("antecedent").alias("items")).union(pairs.select("both"))
+    for name, baskets in (("conf_before", before), ("conf_after", after)):
+        freq = cut(itemset_support(baskets, sets).select("items", "freq"))
+        pairs = (pairs.join(freq.select(F.col("items").alias("antecedent"), F.col("freq").alias("_a")), "antecedent")
+                 .join(freq.select(F.col("items").alias("both"), F.col("freq").alias("_b")), "both")
+                 .withColumn(name, F.try_divide("_b", "_a")).drop("_a", "_b"))
+    return pairs.select("antecedent", "consequent", "conf_before", "conf_after",
+                        (F.col("conf_after") - F.col("conf_before")).alias("change"))
+
+
+def grown_itemsets(baskets: DataFrame, min_fraction: float = 0.02) -> DataFrame:
+    """Every item set in at least ``ceil(min_fraction * n)`` baskets, by Spark's parallel FP-growth."""
+    n = baskets.count()
+    # Half a basket below the count, so that rounding cannot move the threshold.
+    share = (max(min_count_for(n, min_fraction), 1) - 0.5) / max(n, 1)
+    sets = FPGrowth(itemsCol="items", minSupport=share).fit(
+        baskets.select(F.array_distinct("items").alias("items"))).freqItemsets
+    return _with_support([sets.select(F.array_sort("items").alias("items"), "freq")], n)
+
+
 def one_to_one_edges(rules: DataFrame) -> DataFrame:
     """Package-to-package association edges from rules with one item on each side."""
     from ..functions.names import split_token

@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 DEFAULT_IMAGE = "python:2.7.13"
 
 
+def pinned(ordered: DataFrame, pins: DataFrame) -> DataFrame:
+    """Ordered packages whose name carries the version in ``pins`` (``system, key, version``), if any."""
+    sign = F.when(F.col("system") == "apt", F.lit("=")).otherwise(F.lit("=="))
+    return (ordered.join(pins.select("system", "key", "version"), ["system", "key"], "left")
+            .withColumn("name", F.concat("name", F.coalesce(F.concat(sign, "version"), F.lit("")))).drop("version"))
+
+
 def install_steps(ordered: DataFrame) -> DataFrame:
     """``project_id, step, command, args``; step 0 updates the apt index when apt is used."""
     steps = ordered.select(

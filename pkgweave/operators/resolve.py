@@ -23,14 +23,20 @@ MAX_DEPTH = 1000
 
 
 def candidate_packages(resources: DataFrame, provides: DataFrame, packages: DataFrame,
-                       system: str = "pip") -> DataFrame:
-    """Packages that may satisfy each import: ``resource, system, key, via``."""
+                       system: str = "pip", boundary: bool = False) -> DataFrame:
+    """Packages that may satisfy each import: ``resource, system, key, via``.
+
+    With ``boundary`` a provided resource matches only whole dotted parts of an import: ``yaml``
+    matches ``yaml.nodes``, but no longer ``yamllint``.
+    """
     imports = resources.select("resource").distinct()
     prefixes = imports.select(
         "resource",
         F.explode(F.transform(F.sequence(F.lit(1), F.length("resource")),
                               lambda k: F.substring("resource", 1, k))).alias("prefix")) \
         .filter(F.length("resource") > 0)
+    if boundary:
+        prefixes = prefixes.filter(F.concat("resource", F.lit(".")).startswith(F.concat("prefix", F.lit("."))))
     offered = (provides.filter(F.col("system") == system)
                .select(F.col("resource").alias("prefix"), "system",
                        package_key(F.col("system"), F.col("package")).alias("key")).distinct())

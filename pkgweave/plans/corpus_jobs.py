@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import package_key, strip_extras
+from ..functions.names import package_key, split_token, strip_extras
 from ..operators import dockerfile as dk
+from ..operators import mining
 from ..operators import requirements as rq
 from ..session import cut, work_dir
 from ..sources import manifests as mf
@@ -70,7 +71,9 @@ class Corpus:
     """The extraction stages over the manifest tables of one folder."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 apt_prefixes=dk.DEFAULT_APT_PREFIXES, pip_prefixes=dk.DEFAULT_PIP_PREFIXES):
+                 apt_prefixes=dk.DEFAULT_APT_PREFIXES, pip_prefixes=dk.DEFAULT_PIP_PREFIXES,
+                 fetches: DataFrame | None = None):
+        self._fetches = fetches
         self.spark = spark
         self.root = root
         self.apt_prefixes = apt_prefixes
@@ -78,7 +81,7 @@ class Corpus:
 
     @cached_property
     def manifests(self) -> DataFrame:
-        return read_table(self.spark, self.root, "manifests")
+        return self._fetches or read_table(self.spark, self.root, "manifests")
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -179,6 +182,18 @@ class Corpus:
         repos = self.snapshot.select("url", "repo")
         return m.select("url", "system", key.alias("key"), "corpus").distinct().join(repos, "url")
 
+    @cached_property
+    def version_pins(self) -> DataFrame:
+        """(system, key, version) with the number of files that pin exactly that version."""
+        apt = dk.apt_command_targets(self.expanded, self.apt_prefixes).withColumn("system", F.lit("apt"))
+        pip = dk.pip_command_targets(self.expanded, self.pip_prefixes).filter(F.col("kind") == "package")
+        listed = dk.pins(rq.requirement_targets(self.requirement_files).filter(F.col("kind") == "package")
+                         .withColumn("system", F.lit("pip"))).withColumnRenamed("url", "file_url")
+        found = dk.pins(apt.unionByName(pip.select("url", "target", F.lit("pip").alias("system")))).unionByName(
+            self.reached.join(listed, "file_url").select(F.col("root_url").alias("url"), "system", "key", "version"))
+        return (found.distinct().groupBy("system", "key", "version")
+                .agg(F.count(F.lit(1)).alias("n_files")))
+
 
 def _write_text_lines(b: DataFrame, path: str) -> None:
     """One line per basket, id first; a basket without an id gets one derived from its file's URL."""
@@ -359,3 +374,42 @@ def approx_repo_counts(spark: SparkSession, root: str, lg_config_k: int = 14) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("repo", lg_config_k)).alias("est_repos"))
             .select("system", "key", F.col("est_repos").cast("bigint")))
 
+
+
+def version_pins(spark: SparkSession, root: str) -> DataFrame:
+    """Per package and version, how many current manifest files pin exactly that version."""
+    return Corpus(spark, root).version_pins
+
+
+def missing_companions(spark: SparkSession, root: str) -> DataFrame:
+    """Packages a manifest lacks although files with the same packages nearly always install them.
+
+    A package held under another spelling is not missing.
+    """
+    baskets = cut(Corpus(spark, root).merged_baskets)
+    rules = mining_jobs.mine_rules(baskets.select("items"))
+    rules = rules.filter(~F.col("consequent")[0].rlike(NO_PACKAGE))
+    packages = F.filter("items", lambda x: ~x.rlike(NO_PACKAGE))
+    lacking = mining.missing_items(baskets, rules).filter(
+        ~F.array_contains(F.transform(packages, _token_key), _token_key(F.col("item"))))
+    return baskets.select("corpus", "url", "items").join(lacking, "items").select(
+        "corpus", "url", "item", "confidence", "n_rules")
+
+
+#: Items that name an include or a repository instead of a package.
+NO_PACKAGE = "^pip_(req|vcs)_"
+
+
+def _token_key(token: Column) -> Column:
+    system, name = split_token(token)
+    return F.concat_ws(":", system, package_key(system, strip_extras(name)))
+
+
+def rule_drift(spark: SparkSession, root: str, split: str = "2026-05-01 00:00:00+00:00") -> DataFrame:
+    """Rules mined from the fetches before and since ``split``, with their confidence in both."""
+    fetches = read_table(spark, root, "manifests")
+    later = F.col("fetched_at") >= F.lit(split).cast("timestamp")
+    before, after = (cut(Corpus(spark, root, fetches=fetches.filter(part)).merged_baskets.select("items"))
+                     for part in (~later, later))
+    rules = [mining_jobs.mine_rules(b, least=2).select("antecedent", "consequent") for b in (before, after)]
+    return mining.rule_changes(before, after, rules[0].union(rules[1]))

@@ -148,11 +148,15 @@ def resource_edges(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "provides"))
 
 
-def edges(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
-    """The dependency edges the traversal follows (see :func:`graph.dependency_edges`)."""
+def edges(spark: SparkSession, root: str, only: str | None = None,
+          associations: DataFrame | None = None) -> DataFrame:
+    """The dependency edges the traversal follows (see :func:`graph.dependency_edges`).
+
+    ``associations`` stands in for the curated table of that name.
+    """
     return graph.dependency_edges(read_table(spark, root, "requires"),
                                   read_table(spark, root, "provides"),
-                                  read_table(spark, root, "associations"), only)
+                                  associations or read_table(spark, root, "associations"), only)
 
 
 def dependency_edges(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
@@ -167,9 +171,10 @@ def strong_associations(spark: SparkSession, root: str, min_confidence: float =
                                      min_confidence, sigmas)
 
 
-def candidates_named(spark: SparkSession, root: str) -> DataFrame:
+def candidates_named(spark: SparkSession, root: str, associations: DataFrame | None = None) -> DataFrame:
     """Every ``(system, key)`` named by packages, requires, provides or associations."""
-    t = {n: read_table(spark, root, n) for n in ("packages", "requires", "provides", "associations")}
+    t = {n: read_table(spark, root, n) for n in ("packages", "requires", "provides")}
+    t["associations"] = associations or read_table(spark, root, "associations")
     parts = [
         t["packages"].select("system", package_key(F.col("system"), F.col("name")).alias("key")),
         t["requires"].select("system", package_key(F.col("system"), F.col("package")).alias("key")),

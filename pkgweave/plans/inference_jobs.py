@@ -8,14 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import graph
+from ..functions.names import strip_extras
+from ..operators import graph, mining
 from ..operators import pysource as ps
 from ..operators import render
 from ..operators import resolve as rs
+from ..operators.similarity import similar_sets
 from ..sources import registry as reg
-from ..session import cut
+from ..session import cut, work_dir
 from ..sources.tables import read_table
-from . import graph_jobs
+from . import corpus_jobs, graph_jobs
 
 FORMATS = ("dockerfile", "install-commands", "metadata")
 
@@ -32,13 +34,15 @@ class Inference:
     """The inference stages over one folder of tables; ``projects`` may be narrowed."""
 
     def __init__(self, spark: SparkSession, root: str, only: str | None = None,
-                 projects: DataFrame | None = None, static: dict | None = None):
+                 projects: DataFrame | None = None, static: dict | None = None,
+                 associations: DataFrame | None = None):
         if only not in (None, "deps", "assoc"):
             raise ValueError(f"only must be None, 'deps' or 'assoc', not {only!r}")
         self.spark = spark
         self.root = root
         self.only = only
         self._projects = projects
+        self.associations = associations
         self._static = static or {}
 
     def table(self, name: str) -> DataFrame:
@@ -84,11 +88,12 @@ class Inference:
     @cached_property
     def valid(self) -> DataFrame:
         return self._static.get("valid") or cut(graph_jobs.validate(
-            graph_jobs.candidates_named(self.spark, self.root), self.records))
+            graph_jobs.candidates_named(self.spark, self.root, self.associations), self.records))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return self._static.get("edges") or cut(graph_jobs.edges(self.spark, self.root, self.only))
+        return self._static.get("edges") or cut(
+            graph_jobs.edges(self.spark, self.root, self.only, self.associations))
 
     @cached_property
     def direct(self) -> DataFrame:
@@ -223,3 +228,45 @@ def unknown_imports(spark: SparkSession, root: str) -> DataFrame:
     """Imported resources no installable package satisfies, by number of projects."""
     inf = Inference(spark, root)
     return rs.unknown_imports(inf.resources, inf.direct)
+
+
+def loose_match_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Direct dependencies that rest only on matches inside a name, such as ``yaml`` in ``yamllint``."""
+    inf = Inference(spark, root)
+    whole = rs.candidate_packages(inf.resources, inf.table("provides"), inf.table("packages"), boundary=True)
+    strict = rs.direct_dependencies(inf.resources, whole, inf.valid, reg.registered(inf.records))
+    return (inf.direct.join(strict, ["project_id", "system", "key"], "left_anti")
+            .select("project_id", "system", "key", "name", "resolved_from"))
+
+
+def project_similarity(spark: SparkSession, root: str, min_similarity: float = 0.3) -> DataFrame:
+    """Pairs of projects that share much of what they import, as candidates for one environment."""
+    return similar_sets(Inference(spark, root).resources, min_similarity)
+
+
+def pinned_dockerfiles(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's Dockerfile with the versions that most crawled manifests pin.
+
+    Versions of pip packages count only if the registry has a file for them.
+    """
+    inf = Inference(spark, root)
+    released = reg.released_versions(inf.table("registry_docs")).select(
+        F.lit("pip").alias("system"), "key", F.explode("versions").alias("version"))
+    found = cut(corpus_jobs.Corpus(spark, root).version_pins)
+    usable = found.filter("system = 'apt'").unionByName(
+        found.join(released, ["system", "key", "version"], "left_semi"))
+    pins = usable.groupBy("system", "key").agg(F.max_by("version", F.struct("n_files", "version")).alias("version"))
+    return render.render_dockerfiles(inf.projects, render.install_steps(render.pinned(inf.ordered, pins)))
+
+
+def crawl_to_environments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each project's Dockerfile, inferred with package associations mined from the crawled manifests."""
+    path = out_dir or work_dir(spark, "crawl-to-environments")
+    rules = corpus_jobs.manifest_association_rules(spark, root, f"{path}/mined")
+    mined = mining.one_to_one_edges(rules)
+    for side in ("src", "dst"):
+        mined = mined.withColumn(side, F.when(F.col(f"{side}_system") == "pip", strip_extras(F.col(side)))
+                                 .otherwise(F.col(side)))
+    mined.write.mode("errorifexists").parquet(f"{path}/associations")
+    inf = Inference(spark, root, associations=spark.read.parquet(f"{path}/associations"))
+    return render.render_dockerfiles(inf.projects, inf.steps)

@@ -211,6 +211,12 @@ def apriori_itemsets(spark: SparkSession, root: str, max_len: int = 3,
     return mining.frequent_itemsets(baskets(spark, root), min_fraction, max_len=max_len)
 
 
+def fp_growth_itemsets(spark: SparkSession, root: str,
+                       min_fraction: float = SUPPORT_FRACTION) -> DataFrame:
+    """The frequent item sets once more, by FP-growth, to hold against the level-wise miner."""
+    return mining.grown_itemsets(baskets(spark, root), min_fraction)
+
+
 def itemset_support(spark: SparkSession, root: str, min_len: int = 2,
                     max_len: int = 5) -> DataFrame:
     """Support of every distinct basket set of ``min_len`` to ``max_len`` items."""
@@ -220,11 +226,14 @@ def itemset_support(spark: SparkSession, root: str, min_len: int = 2,
 
 
 def mine_rules(b: DataFrame, min_fraction: float = SUPPORT_FRACTION,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Association rules of a basket table, all splits, thresholds relative to its size."""
+               min_confidence: float = MIN_CONFIDENCE, least: int = 1) -> DataFrame:
+    """Association rules of a basket table, all splits, thresholds relative to its size.
+
+    Rules hold in at least ``least`` baskets, however few there are.
+    """
     n = b.count()
     weighted = mining.weighted_baskets(b)
-    sets = mining.frequent_itemsets_weighted(weighted, n, max(mining.min_count_for(n, min_fraction), 1))
+    sets = mining.frequent_itemsets_weighted(weighted, n, max(mining.min_count_for(n, min_fraction), least))
     return mining.association_rules(sets, n, min_confidence)
 
 

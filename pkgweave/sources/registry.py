@@ -21,7 +21,13 @@ def canonical_packages(packages: DataFrame) -> DataFrame:
 
 
 def registry_records(registry_docs: DataFrame) -> DataFrame:
-    """One record per registry key from the latest usable fetch: ``key, found, name, has_release``.
+    """One record per registry key from the latest usable fetch: ``key, found, name, has_release``."""
+    return released_versions(registry_docs).select(
+        "key", "found", "name", (F.size("versions") > 0).alias("has_release"))
+
+
+def released_versions(registry_docs: DataFrame) -> DataFrame:
+    """Registry records with the versions that have a file: ``key, found, name, versions``.
 
     A fetch is usable when it is a 404, or a 200 whose body is a JSON object with a string
     ``info.name``. Truncated bodies, 502s and missing bodies are ignored. At equal fetch
@@ -36,17 +42,18 @@ def registry_records(registry_docs: DataFrame) -> DataFrame:
         pip_key(F.col("name")).alias("key"), "fetched_at", "status",
         is_ok.alias("ok"),
         F.try_variant_get(doc, "$.info.name", "string").alias("reg_name"),
-        F.coalesce(F.exists(F.map_values(releases), lambda r: F.size(r) > 0), F.lit(False))
-        .alias("has_release"))
+        F.coalesce(F.map_keys(F.map_filter(releases, lambda _, files: F.size(files) > 0)),
+                   F.array().cast("array<string>")).alias("versions"))
     usable = parsed.filter((F.col("status") == 404) | F.col("ok"))
     order = F.struct("fetched_at", F.col("ok"), F.coalesce(F.col("reg_name"), F.lit("")),
-                     F.col("has_release"))
+                     F.size("versions") > 0, F.array_sort("versions"))
     best = (usable.groupBy("key")
-            .agg(F.max_by(F.struct("ok", "reg_name", "has_release"), order).alias("r")))
+            .agg(F.max_by(F.struct("ok", "reg_name", "versions"), order).alias("r")))
     return best.select(
         "key", F.col("r.ok").alias("found"),
         F.when(F.col("r.ok"), F.col("r.reg_name")).alias("name"),
-        (F.col("r.ok") & F.col("r.has_release")).alias("has_release"))
+        F.when(F.col("r.ok"), F.col("r.versions")).otherwise(F.array().cast("array<string>"))
+        .alias("versions"))
 
 
 def registered(records: DataFrame) -> DataFrame:
