@@ -93,8 +93,6 @@ class Corpus:
 
     @cached_property
     def dockerfiles(self) -> DataFrame:
-        # A URL names one file, so filtering fetches by kind first is the same as filtering the
-        # snapshot, and the predicate reaches the Parquet scan.
         return mf.current_files(self.manifests, "Dockerfile")
 
     @cached_property

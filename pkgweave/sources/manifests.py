@@ -55,27 +55,27 @@ def decoded_fetches(manifests: DataFrame) -> DataFrame:
             .withColumn("text", F.when(F.col("error").isNull(), text)))
 
 
-def latest_fetches(manifests: DataFrame) -> DataFrame:
-    """Per URL, the latest fetch's columns and the number of distinct fetches."""
-    order = F.struct("fetched_at", "fetch_id")
-    payload = F.struct("fetch_id", "repo", "kind", "dir_no", "fetched_at", "status", "content")
-    return (manifests.groupBy("url")
-            .agg(F.max_by(payload, order).alias("f"),
-                 F.count_distinct("fetch_id").alias("n_fetches"))
-            .select("url", "f.*", "n_fetches"))
+def latest_fetches(manifests: DataFrame, kind: str | None = None) -> DataFrame:
+    """Per URL, the latest fetch's columns and the number of distinct fetches.
+
+    The latest fetch is found on narrow columns, so contents are moved once at most, and not read
+    unless they are asked for. With ``kind`` only URLs whose latest fetch is of that kind remain.
+    """
+    latest = manifests.groupBy("url").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"),
+        F.count_distinct("fetch_id").alias("n_fetches"))
+    files = manifests if kind is None else manifests.filter(F.col("kind") == kind)
+    return files.join(latest, ["url", "fetch_id"]).dropDuplicates(["url", "fetch_id"])
 
 
-def manifest_snapshot(manifests: DataFrame) -> DataFrame:
+def manifest_snapshot(manifests: DataFrame, kind: str | None = None) -> DataFrame:
     """Current decoded text of every fetched URL, failures flagged in ``error``."""
-    snap = decoded_fetches(latest_fetches(manifests))
-    return snap.select(*SNAPSHOT_COLUMNS)
+    return decoded_fetches(latest_fetches(manifests, kind)).select(*SNAPSHOT_COLUMNS)
 
 
 def current_files(manifests: DataFrame, kind: str | None = None) -> DataFrame:
     """Snapshot rows without an error, optionally of one kind."""
-    snap = manifest_snapshot(manifests if kind is None
-                             else manifests.filter(F.col("kind") == kind))
-    return snap.filter(F.col("error").isNull())
+    return manifest_snapshot(manifests, kind).filter(F.col("error").isNull())
 
 
 def crawl_coverage(catalog: DataFrame, snapshot: DataFrame) -> DataFrame:
