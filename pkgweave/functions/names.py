@@ -26,11 +26,6 @@ def strip_extras(name: Column) -> Column:
     return F.regexp_replace(name, r"\[[^\]]*\]$", "")
 
 
-def cut_version(word: Column) -> Column:
-    """Cut a requirement at the first of ``= < > ! ~`` (``six!=1.0`` -> ``six``)."""
-    return F.regexp_extract(word, r"^[^=<>!~]*", 0)
-
-
 def split_token(token: Column) -> tuple[Column, Column]:
     """Split an item token ``<system>_<name>`` at its first '_' into system and name."""
     return (F.substring_index(token, "_", 1),

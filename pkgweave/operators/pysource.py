@@ -31,13 +31,17 @@ MAX_STDLIB_MODULES = 100_000
 
 
 def read_sources(projects: DataFrame, sources: DataFrame) -> DataFrame:
-    """Files the inference reads: a file project's file, or a directory's top-level ``.py`` files."""
+    """Files the inference reads: a file project's file, or a directory's top-level ``.py`` files.
+
+    They are spread by file, so that a project with very many files is parsed by several tasks.
+    """
     p = projects.select("project_id", "layout")
-    s = sources.filter(F.col("content").isNotNull()).select("project_id", "path", "content").distinct()
+    s = sources.filter(F.col("content").isNotNull()).select("project_id", "path", "content")
     top_py = ~F.col("path").contains("/") & F.col("path").endswith(".py")
     return (s.join(p, "project_id")
             .filter((F.col("layout") == "file") | ((F.col("layout") == "dir") & top_py))
-            .select("project_id", "path", "content"))
+            .select("project_id", "path", "content")
+            .repartition("project_id", "path").distinct())
 
 
 def _in_source_order(tree: ast.AST):

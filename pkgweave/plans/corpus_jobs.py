@@ -193,7 +193,7 @@ class Corpus:
                 .agg(F.count(F.lit(1)).alias("n_files")))
 
 
-def _write_text_lines(b: DataFrame, path: str) -> None:
+def write_text_lines(b: DataFrame, path: str) -> None:
     """One line per basket, id first; a basket without an id gets one derived from its file's URL."""
     own_id = F.coalesce("basket_id", F.shiftrightunsigned(F.xxhash64("url"), 1)).cast("string")
     lines = b.select(F.concat_ws(" ", own_id, F.array_join("items", " ")).alias("line"))
@@ -293,7 +293,7 @@ def dockerfile_baskets(spark: SparkSession, root: str, out_dir: str | None = Non
     path = out_dir or work_dir(spark, "dockerfile-baskets")
     c.dockerfile_baskets.write.mode("errorifexists").parquet(f"{path}/table")
     b = spark.read.parquet(f"{path}/table")
-    _write_text_lines(b, f"{path}/text")
+    write_text_lines(b, f"{path}/text")
     return b
 
 
@@ -319,7 +319,7 @@ def requirements_baskets(spark: SparkSession, root: str, out_dir: str | None = N
     path = out_dir or work_dir(spark, "requirements-baskets")
     c.requirements_baskets.write.mode("errorifexists").parquet(f"{path}/table")
     b = spark.read.parquet(f"{path}/table")
-    _write_text_lines(b, f"{path}/text")
+    write_text_lines(b, f"{path}/text")
     rq.unresolved_includes(c.reached, c.include_edges, c.snapshot) \
         .write.mode("errorifexists").parquet(f"{path}/unresolved")
     return b
@@ -331,7 +331,7 @@ def merged_baskets(spark: SparkSession, root: str, out_dir: str | None = None) -
     path = out_dir or work_dir(spark, "merged-baskets")
     c.merged_baskets.write.mode("errorifexists").parquet(f"{path}/table")
     b = spark.read.parquet(f"{path}/table")
-    _write_text_lines(b, f"{path}/text")
+    write_text_lines(b, f"{path}/text")
     return b
 
 

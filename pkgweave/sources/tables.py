@@ -92,16 +92,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``root`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessors for the tables of one folder, so a plan names what it reads."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

@@ -38,8 +38,8 @@ def streaming_item_counts(spark: SparkSession, source_path: str, state_dir: str,
         buckets = common.touched_buckets(upd)
         if not buckets:
             return
-        kept = counts.read(buckets).join(upd.select("item"), "item", "left_anti")
-        common.replace_buckets(counts, buckets, kept.unionByName(upd.select("item", "freq", "bucket")))
+        kept = counts.read(buckets, batch_id).join(upd.select("item"), "item", "left_anti")
+        counts.write(kept.unionByName(upd.select("item", "freq", "bucket")), batch_id)
 
     common.run_available(running, handle, f"{state_dir}/checkpoint", output_mode="update")
     return counts.read().select("item", "freq")

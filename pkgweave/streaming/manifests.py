@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..session import cut
 from ..sources import manifests as mf
-from ..sources.tables import SCHEMAS, table_path
+from ..sources.tables import SCHEMAS
 from . import common
 
 MENTION_TYPE = T.ArrayType(T.StructType([
@@ -74,8 +74,8 @@ class ManifestStream:
         buckets = common.touched_buckets(new)
         if not buckets:
             return
-        ids = self.ids.read(buckets).unionByName(new.select("url", "fetch_id", "bucket")).distinct()
-        ids = common.replace_buckets(self.ids, buckets, ids)
+        ids = self.ids.read(buckets, batch_id).unionByName(new.select("url", "fetch_id", "bucket")).distinct()
+        ids = self.ids.write(ids, batch_id)
         counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
 
         fresh = mf.decoded_fetches(mf.latest_fetches(new.drop("bucket"))).drop("n_fetches")
@@ -88,12 +88,12 @@ class ManifestStream:
             fresh = fresh.withColumn("mentions", F.lit(None).cast(MENTION_TYPE))
         fresh = fresh.withColumn("mentions", F.coalesce("mentions", F.array().cast(MENTION_TYPE)))
         cols = [c for c in STATE_SCHEMA.fieldNames() if c != "n_fetches"]
-        old = self.snapshot.read(buckets).select(*cols)
+        old = self.snapshot.read(buckets, batch_id).select(*cols)
         both = old.unionByName(fresh.select(*cols))
         best = (both.groupBy("url").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("r"))
                 .select("r.*").join(counts, "url")
                 .withColumn("bucket", common.bucket_of(F.col("url"), self.n_buckets)))
-        common.replace_buckets(self.snapshot, buckets, best)
+        self.snapshot.write(best, batch_id)
         # Quarantine: the batch's failed fetches, one folder per batch so a replay rewrites it.
         (mf.decoded_fetches(new.drop("bucket")).filter(F.col("error").isNotNull()).drop("content")
          .write.mode("overwrite").parquet(f"{self.state_dir}/quarantine/batch_id={batch_id}"))
@@ -105,24 +105,25 @@ class ManifestStream:
         return self.snapshot.read()
 
 
-def manifest_source(spark: SparkSession, path: str) -> DataFrame:
-    return common.stream_parquet(spark, path, SCHEMAS["manifests"])
+def manifest_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    return common.stream_parquet(spark, path, SCHEMAS["manifests"], files_per_batch)
 
 
-def manifest_stream_upsert(spark: SparkSession, source_path: str, state_dir: str) -> DataFrame:
-    """Run the snapshot upsert over everything available and return the snapshot table."""
-    job = ManifestStream(spark, state_dir)
-    job.run(manifest_source(spark, source_path))
+def manifest_stream_upsert(spark: SparkSession, source_path: str, state_dir: str,
+                           n_buckets: int = common.DEFAULT_BUCKETS, files_per_batch: int = 1) -> DataFrame:
+    """Run the snapshot upsert over everything available and return the snapshot table.
+
+    Choose ``n_buckets`` for the size of the whole table, and keep it for a given ``state_dir``.
+    """
+    job = ManifestStream(spark, state_dir, n_buckets=n_buckets)
+    job.run(manifest_source(spark, source_path, files_per_batch))
     return job.table().select(*mf.SNAPSHOT_COLUMNS)
 
 
-def incremental_mentions(spark: SparkSession, source_path: str, state_dir: str) -> DataFrame:
+def incremental_mentions(spark: SparkSession, source_path: str, state_dir: str,
+                         n_buckets: int = common.DEFAULT_BUCKETS, files_per_batch: int = 1) -> DataFrame:
     """Run the incremental mention job over everything available and return the mentions."""
-    job = ManifestStream(spark, state_dir, with_mentions=True)
-    job.run(manifest_source(spark, source_path))
+    job = ManifestStream(spark, state_dir, with_mentions=True, n_buckets=n_buckets)
+    job.run(manifest_source(spark, source_path, files_per_batch))
     return (job.table().select("url", F.explode("mentions").alias("m"))
             .select("url", "m.system", "m.pos", "m.kind", "m.name"))
-
-
-def default_source(root: str) -> str:
-    return table_path(root, "manifests")
