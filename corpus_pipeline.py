@@ -16,6 +16,7 @@ from pkgweave.llm.simhash import drop_near_copies
 from pkgweave.llm.texts import stash, table
 
 SOURCE_WEIGHTS = [1, 2, 3]
+PASSAGE_WORDS = 51
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +30,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur elsewhere."""
-    return without_repeats(docs)
+    """Documents without passages of more than 50 words, or of 400 bytes, that occur elsewhere."""
+    return without_repeats(docs, words=PASSAGE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,14 @@ A piece whose anchor occurs once in the corpus holds no repeated window and goes
 All other pieces meet in the shard of their anchor, each distinct piece once with the number of
 its occurrences. There induced sorting gives the suffix array, and its permuted common prefixes
 tell which windows occur elsewhere.
+
+Passages of a number of words go the same way, with a code of ``CODE`` bytes in place of each word.
 """
 
 from __future__ import annotations
 
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pkgweave.llm.suffixes import common_prefixes, suffix_array
-from pkgweave.llm.texts import byte_column, chunks, flat, stash, table
+from pkgweave.llm.texts import SPACES, byte_column, chunks, flat, stash, table, word_blocks
 
 ANCHOR = 100
 CHUNK = 1 << 20
+CODE = 4
 MULTIPLIER = 0x9E3779B97F4A7C15
 PIECE = ["key", "digest", "size"]
 
@@ -190,16 +194,79 @@ def _search_crowded(texts: DataFrame, length: int) -> DataFrame:
     return windows.join(often, ["a", "b"], "left_semi").select(*PIECE, "first", F.col("first").alias("last"))
 
 
-def _cut(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """``docs`` without the bytes covered by ``spans`` of window starts."""
+def _repeated_starts(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """``doc_id, tag, first, last``: runs of places where strings of ``length`` bytes start that occur elsewhere."""
+    pieces = _pieces(docs, length)
+    # Stored, so that the join deals it out anew and can split the rows of a frequent anchor.
+    again = stash(pieces.groupBy("key").count().filter("count > 1").select("key"), "repeated-anchors")
+    shared = stash(pieces.join(again, "key", "left_semi"), "shared-pieces")
+    distinct = shared.groupBy(*PIECE).agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "start")).alias("at"))
+    crowded = (distinct.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > 2 * shard_bytes)
+               .select("key", F.lit(True).alias("crowded")))
+    distinct = distinct.join(crowded, "key", "left").withColumn("crowded", F.col("crowded").isNotNull())
+    texts = stash(_piece_texts(docs, distinct), "piece-texts")
+    found = (_search_shards(texts.filter(~F.col("crowded")), length, shard_bytes)
+             .unionByName(_search_crowded(texts.filter("crowded"), length)))
+    return shared.join(found, PIECE).select(
+        "doc_id", "tag", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
+
+
+def word_codes(text: bytes) -> bytes:
+    """``CODE`` bytes for each word: 28 bits of its hash, the first byte alone above 127.
+
+    So a string of codes that starts with a whole word is only found where a word starts.
+    """
+    hashes = np.fromiter(map(crc32, chain.from_iterable(word_blocks(text))), np.uint32)
+    codes = hashes[:, None] >> np.array([21, 14, 7, 0], np.uint32) & 127
+    codes[:, 0] |= 128
+    return codes.astype(np.uint8).tobytes()
+
+
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and where it ends."""
+    inside = ~np.isin(np.frombuffer(text, np.uint8), np.frombuffer(SPACES, np.uint8))
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], inside.view(np.int8), [0]])))
+    return edge[::2], edge[1::2]
+
+
+def _byte_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """``doc_id, tag, first, stop, in_words``: bytes covered by strings of ``length`` bytes that occur elsewhere."""
+    return _repeated_starts(docs, length, shard_bytes).select(
+        "doc_id", "tag", "first", (F.col("last") + length).alias("stop"), F.lit(False).alias("in_words"))
+
+
+def _word_spans(docs: DataFrame, words: int, shard_bytes: int) -> DataFrame:
+    """The same for passages of ``words`` words, with ``first`` and ``stop`` counted in words."""
+    def run(batches):
+        for batch in batches:
+            codes = pa.array([word_codes(t.as_py()) for t in byte_column(batch, "text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tag"), codes],
+                                             names=["doc_id", "tag", "text"])
+
+    # Stored, so that no task runs two Python workers at once and each word is coded once.
+    codes = stash(docs.select(F.col("doc_id").cast("long"), "tag", "text")
+                  .mapInArrow(run, "doc_id long, tag int, text binary"), "word-codes")
+    # Only strings that start with a whole word count.
+    first, last = F.ceil(F.col("first") / CODE), F.floor(F.col("last") / CODE)
+    return (_repeated_starts(codes, words * CODE, shard_bytes)
+            .select("doc_id", "tag", first.alias("first"), (last + words).alias("stop"), F.lit(True).alias("in_words"))
+            .filter(F.col("stop") - F.col("first") >= words))
+
+
+def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` without what the ``spans`` cover."""
     kept = docs.drop("tag")
     schema = T.StructType([*kept.schema, T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
 
     def cut(text: bytes, runs) -> tuple[bytes, int]:
-        first, last = (np.array([r[k] for r in runs]) for k in ("first", "last"))
+        first, stop, in_words = (np.array([r[k] for r in runs]) for k in ("first", "stop", "in_words"))
+        if in_words.any():
+            starts, ends = _word_bounds(text)
+            first[in_words], stop[in_words] = starts[first[in_words]], ends[stop[in_words] - 1]
         order = np.argsort(first)
-        first, stop = first[order], np.maximum.accumulate(last[order] + length)
+        first, stop = first[order], np.maximum.accumulate(stop[order])
         new = np.flatnonzero(first[1:] > stop[:-1]) + 1
         begins, ends = first[np.append(0, new)], stop[np.append(new - 1, len(stop) - 1)]
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])), len(begins)
@@ -216,11 +283,16 @@ def _cut(docs: DataFrame, spans: DataFrame, length: int) -> DataFrame:
                 [*(batch.column(c) for c in schema.names[:-4]), pa.array(kept, pa.binary()),
                  pa.array(n_bytes), pa.array(n_bytes - n_kept), pa.array(n_spans)], names=schema.names)
 
-    by_doc = spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    by_doc = spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "stop", "in_words")).alias("spans"))
     same = docs["doc_id"].eqNullSafe(by_doc["doc_id"]) & (docs["tag"] == by_doc["tag"])
     return docs.join(by_doc, same, "left").select(*(docs[c] for c in kept.columns), "spans").mapInArrow(run, schema)
 
 
+def _tagged(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``tag`` that tells apart texts with one id, and no columns named like results."""
+    return docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans").withColumn("tag", F.hash("text"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
     """``docs`` plus ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -230,31 +302,24 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 2
     counts as empty. Repeated rows are copies of one another, so both lose what they share.
     Columns of ``docs`` named like a result, ``tag`` or ``spans`` are replaced or dropped.
     """
-    docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "spans").withColumn("tag", F.hash("text"))
-    pieces = _pieces(docs, length)
-    # Stored, so that the join deals it out anew and can split the rows of a frequent anchor.
-    again = stash(pieces.groupBy("key").count().filter("count > 1").select("key"), "repeated-anchors")
-    shared = stash(pieces.join(again, "key", "left_semi"), "shared-pieces")
-    distinct = shared.groupBy(*PIECE).agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "tag", "start")).alias("at"))
-    crowded = (distinct.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > 2 * shard_bytes)
-               .select("key", F.lit(True).alias("crowded")))
-    distinct = distinct.join(crowded, "key", "left").withColumn("crowded", F.col("crowded").isNotNull())
-    texts = stash(_piece_texts(docs, distinct), "piece-texts")
-    found = (_search_shards(texts.filter(~F.col("crowded")), length, shard_bytes)
-             .unionByName(_search_crowded(texts.filter("crowded"), length)))
-    spans = shared.join(found, PIECE).select(
-        "doc_id", "tag", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
-    return _cut(docs, spans, length)
+    docs = _tagged(docs)
+    return _cut(docs, _byte_spans(docs, length, shard_bytes))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None,
+                    shard_bytes: int = 1 << 20) -> DataFrame:
     """``docs`` with the remaining text in ``text``, and its length in ``n_chars`` if there is such a column.
 
+    Besides strings of ``length`` bytes, passages of ``words`` words that occur elsewhere go, however
+    short their words are and whatever white space parts them.
     Characters of which a part was cut off go, and so do replacement characters (U+FFFD).
     """
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = remove_repeats(docs, length).withColumn("text", text)
+    tagged = _tagged(docs)
+    spans = _byte_spans(tagged, length, shard_bytes)
+    if words:
+        spans = spans.unionByName(_word_spans(tagged, words, shard_bytes))
+    cut = _cut(tagged, spans).withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*(c for c in docs.columns if c in cut.columns))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pkgweave.llm import chat, mixing, neighbours, packing, quality, repeats, rules, sharding, simhash, suffixes, urls
 
 WORDS = "the of and a tion ing er river stone light glass winter paper green quiet road".split()
@@ -75,6 +76,22 @@ def test_repeated_strings_go(docs, shard_bytes):
     assert repeats.without_repeats(docs, 100).count() == len(rows)
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])
+def test_repeated_passages_of_51_words_go(spark, shard_bytes):
+    """Made-up texts that share 51 or 50 words: of usual length, of one letter, with other white space."""
+    rng = random.Random(5)
+    own = [prose(rng, 40) for _ in range(8)]
+    usual, brief, fewer = (rng.choices(x, k=n) for x, n in ((WORDS, 51), ("abcdefgh", 51), (WORDS, 50)))
+    assert len(" ".join(usual)) < 400 and len(" ".join(brief)) == 101
+    shared = [" ".join(usual), "\n".join(usual), " ".join(brief), " ".join(brief), " ".join(fewer), " ".join(fewer)]
+    rows = [(i, f"{own[i]} ä{i} {x} ö{i} {own[i][::-1]}") for i, x in enumerate(shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_passages(spark, docs, "").collect()}
+    assert found == {i: text.replace(shared[i], "") if i < 4 else text for i, text in rows}
+    again = repeats.without_repeats(docs, words=51, shard_bytes=shard_bytes).collect()
+    assert {r.doc_id: r.text for r in again} == found
+
+
 def test_near_copies_share_a_component(docs):
     found = simhash.simhash_components(docs).collect()
     prints = {r.doc_id: r.fingerprint % (1 << 64) for r in found}
