@@ -254,8 +254,16 @@ def _word_spans(docs: DataFrame, words: int, shard_bytes: int) -> DataFrame:
             .filter(F.col("stop") - F.col("first") >= words))
 
 
-def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` without what the ``spans`` cover."""
+def _character_edge(text: bytes, at: int, step: int) -> int:
+    """``at``, or the nearest edge of a UTF-8 character in the direction of ``step`` if it lies within one."""
+    for _ in range(3):
+        if at < len(text) and text[at] & 0xC0 == 0x80:
+            at += step
+    return at
+
+
+def _cut(docs: DataFrame, spans: DataFrame, characters: bool = False) -> DataFrame:
+    """``docs`` without what the ``spans`` cover, and without the rest of split ``characters`` if asked for."""
     kept = docs.drop("tag")
     schema = T.StructType([*kept.schema, T.StructField("kept", T.BinaryType()), T.StructField("n_bytes", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
@@ -269,6 +277,9 @@ def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
         first, stop = first[order], np.maximum.accumulate(stop[order])
         new = np.flatnonzero(first[1:] > stop[:-1]) + 1
         begins, ends = first[np.append(0, new)], stop[np.append(new - 1, len(stop) - 1)]
+        if characters:
+            begins = [_character_edge(text, at, -1) for at in begins]
+            ends = [_character_edge(text, at, 1) for at in ends]
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])), len(begins)
 
     def run(batches):
@@ -312,14 +323,14 @@ def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None
 
     Besides strings of ``length`` bytes, passages of ``words`` words that occur elsewhere go, however
     short their words are and whatever white space parts them.
-    Characters of which a part was cut off go, and so do replacement characters (U+FFFD).
+    Characters of which a part was cut off go as a whole. Texts without repeats stay as they are.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     tagged = _tagged(docs)
     spans = _byte_spans(tagged, length, shard_bytes)
     if words:
         spans = spans.unionByName(_word_spans(tagged, words, shard_bytes))
-    cut = _cut(tagged, spans).withColumn("text", text)
+    cut = _cut(tagged, spans, characters=True).withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*(c for c in docs.columns if c in cut.columns))

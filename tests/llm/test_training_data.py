@@ -92,6 +92,15 @@ def test_repeated_passages_of_51_words_go(spark, shard_bytes):
     assert {r.doc_id: r.text for r in again} == found
 
 
+def test_only_split_characters_go_with_repeats(spark):
+    """Made-up texts with replacement characters; the repeat begins and ends within a character."""
+    shared = prose(random.Random(6), 30)
+    rows = [(1, f"a\ufffdb é{shared}é \ufffd"), (2, f"c ĩ{shared}è d"), (3, "clean \ufffd text"), (4, None)]
+    assert "é".encode()[1:] == "ĩ".encode()[1:] and "é".encode()[:1] == "è".encode()[:1]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 100).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "a\ufffdb  \ufffd", 2: "c  d", 3: "clean \ufffd text", 4: None}
+
+
 def test_near_copies_share_a_component(docs):
     found = simhash.simhash_components(docs).collect()
     prints = {r.doc_id: r.fingerprint % (1 << 64) for r in found}
