@@ -66,14 +66,15 @@ def spans(turns: list[Turn], template: Template, first: int, learn: str) -> Iter
 
 
 def format_conversations(rows: DataFrame, template: Template = marked_turns, learn: str = "assistant",
-                         window: int = 32) -> DataFrame:
+                         window: int | None = None) -> DataFrame:
     """``conv_id, turn_no, formatted, loss_start, loss_length, rewrites``: one row per turn.
 
     ``rows`` has ``conv_id, turn, role, text``. Turns are ordered by ``turn``, null first, and ties
     by role and text; repeated rows are turns of their own. Null roles and texts count as empty,
     and rows with a null ``conv_id`` as one conversation. ``formatted`` is what the turn adds to the
-    output; the loss mask covers ``loss_length`` characters of it from ``loss_start``. A conversation
-    of more than ``window`` turns is rendered window after window, so its length is not limited.
+    output; the loss mask covers ``loss_length`` characters of it from ``loss_start``. The template sees
+    all earlier turns. Only for one that treats every turn alone, as ``marked_turns`` does, may a
+    ``window`` be given: so many turns are then rendered at a time, which keeps long conversations cheap.
     Each conversation's rows come out together and in order.
     """
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]

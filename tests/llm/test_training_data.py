@@ -232,6 +232,20 @@ def test_templates_that_rewrite_history_are_found():
     assert list(chat.spans(turns, counting, 0, "assistant")) == [("2 turns: ab", 0, 0, True)]
 
 
+def test_templates_see_all_earlier_turns(spark):
+    """Made-up turns; one template counts the turns, the other also changes the start of long conversations."""
+    def numbered(turns, first):
+        return "".join(f"{i} {text}\n" for i, (_, text) in enumerate(turns))
+
+    def shortened(turns, first):
+        return "long: " * (len(turns) > 35) + numbered(turns, first)
+    turns = [(["user", "assistant"][i % 2], f"said {i}") for i in range(40)]
+    rows = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(rows, numbered).collect()
+    assert "".join(r.formatted for r in found) == numbered(turns, 0) and len(found) == 40
+    assert [tuple(r) for r in chat.format_conversations(rows, shortened).collect()] == [(1, 0, shortened(turns, 0), 0, 0, True)]
+
+
 def test_rules_keep_prose_and_drop_junk(docs, texts):
     found = {r.doc_id: r for r in rules.judge(docs).collect()}
     for i, text in enumerate(texts):
