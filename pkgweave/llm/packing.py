@@ -30,8 +30,10 @@ SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, context int, step_group long")
 
 
-#: Texts of Latin letters, digits, marks and white space, whose parts can be encoded one by one.
-LATIN = re.compile("[\t-\r -~\u00a1-\u012f\u0131-\u024f]*")
+#: Latin letters, digits, marks and white space. Letters with a small form elsewhere don't belong.
+_PLAIN = {*map(chr, (*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1, 0x130), *range(0x131, 0x250)))}
+#: Texts of these characters, whose parts can be encoded one by one.
+LATIN = re.compile(f"[{re.escape(''.join(sorted(c for c in _PLAIN if _PLAIN.issuperset(c.lower()))))}]*")
 LETTER, DIGIT = "a-z\u00aa\u00b5\u00ba\u00df-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
 PARTS = re.compile(f"[{LETTER}]+|'(?:[stmd]|re|ve|ll)|[{DIGIT}]|[^\\s{LETTER}{DIGIT}]+")
 WORD_END = "</w>"

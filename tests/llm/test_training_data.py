@@ -126,6 +126,16 @@ def test_trie_join_in_slices_and_parts(spark):
     assert (simhash.merge(np.arange(len(prints)), links[:, 0], links[:, 1]) == expected).all()
 
 
+def test_every_letter_gets_the_tokenizers_ids():
+    definition = packing.vocabulary()
+    tokenizer, encoder = Tokenizer.from_str(definition), packing.WordEncoder(definition)
+    letters = [chr(c) for c in (*range(0x09, 0x0E), *range(0x20, 0x250), 0x259, 0x1E9E, 0x4E2D)]
+    texts = [form.format(c) for c in letters for form in ("({})", "{}!", "{}li", "a{} b", "A{0}B 1{0}2")]
+    for text, ids in zip(texts, encoder([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert packing.LATIN.fullmatch("Straße, Ñandú 3%") and not packing.LATIN.fullmatch("\u018fli")
+
+
 def test_packing_is_lossless_and_full(docs):
     definition = packing.vocabulary()
     tokenizer = Tokenizer.from_str(definition)
