@@ -37,13 +37,15 @@ INSTRUCTION_SCHEMA = T.StructType([
 _CONTINUED = re.compile(r"\\[ \t]*$")
 # Escapes, quoted strings, arithmetic and here-strings come first, so that a << inside them opens nothing.
 _REDIRECTION = re.compile(
-    r"""\\.|'[^']*'|"(?:\\.|[^"\\])*"|\(\(.*?\)\)|<<<|<<-?[ \t]*(?P<quote>["']?)(?P<word>\w+)(?P=quote)""", re.DOTALL)
+    r"""\\.|'[^']*'|"(?:\\.|[^"\\])*"|\(\(.*?\)\)|<<<"""
+    r"""|<<(?P<tabs>-?)[ \t]*(?P<word>(?:'[^']*'|"[^"]*"|\\.|[^\s;&|<>()'"\\])+)""", re.DOTALL)
+_QUOTING = re.compile(r"""['"]|\\(?=.)""", re.DOTALL)
 KEPT_OPS = ("ENV", "RUN")
 
 
-def _heredoc_word(command: str) -> str | None:
-    """The closing word of the first here-document that ``command`` opens."""
-    return next((m["word"] for m in _REDIRECTION.finditer(command) if m["word"]), None)
+def _heredocs(command: str) -> list[tuple[str, bool]]:
+    """Closing word of each here-document that ``command`` opens, and whether tabs before it are ignored."""
+    return [(_QUOTING.sub("", m["word"]), bool(m["tabs"])) for m in _REDIRECTION.finditer(command) if m["word"]]
 
 
 def split_instructions(text: str) -> list[tuple[int, str, str, str | None]]:
@@ -75,9 +77,10 @@ def split_instructions(text: str) -> list[tuple[int, str, str, str | None]]:
         if not logical.strip():
             continue
         error = None
-        if word := _heredoc_word(logical):
+        for word, tabs in _heredocs(logical):  # their bodies follow one another
             error = "heredoc"
-            i = next((j + 1 for j in range(i, len(lines)) if lines[j].strip() == word), i)
+            ends = (line.rstrip("\r").lstrip("\t" if tabs else "") == word for line in lines[i:])
+            i += next((k + 1 for k, closes in enumerate(ends) if closes), 0)
         n += 1
         parts = logical.strip().split(None, 1)
         op = parts[0].upper()

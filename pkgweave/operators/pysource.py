@@ -45,12 +45,18 @@ def read_sources(projects: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _in_source_order(tree: ast.AST):
-    """Every node of ``tree``, parents before children; an explicit stack allows any depth."""
+    """Every node of ``tree``, parents before children; an explicit stack allows any depth.
+
+    The decorators, arguments and bases of a function or class come before its body.
+    """
     ahead = [tree]
     while ahead:
         node = ahead.pop()
         yield node
-        ahead.extend(reversed(list(ast.iter_child_nodes(node))))
+        children = list(ast.iter_child_nodes(node))
+        if hasattr(node, "decorator_list"):
+            children.sort(key=lambda child: isinstance(child, ast.stmt))
+        ahead.extend(reversed(children))
 
 
 def _dotted_name(node: ast.AST, aliases: dict[str, str], through_calls: bool) -> str | None:
@@ -96,7 +102,7 @@ def called_names(tree: ast.AST, stdlib: frozenset) -> set[str]:
 def parse_source(text: str, stdlib: frozenset) -> tuple[list[str], list[str]] | None:
     """Imported modules and called names of one file, or None when it does not parse."""
     try:
-        tree = ast.parse(text)
+        tree = ast.parse(text.removeprefix("\ufeff"))
     except Exception:
         return None
     modules = []

@@ -62,3 +62,21 @@ def test_rules_of_long_itemsets(spark):
     rules = mining.association_rules(spark.createDataFrame(sets, "items array<string>, freq long"), 2)
     assert rules.count() == sum(2 ** len(s) - 2 for s, _ in sets)
     assert rules.dropDuplicates(["antecedent", "consequent"]).count() == rules.count()
+
+
+def test_here_documents_end_at_their_own_words():
+    """Made-up Dockerfiles: several here-documents, words with dashes and quotes, indented endings."""
+    def args(text):
+        return [arg for _, _, arg, _ in dk.split_instructions(text)]
+
+    assert args("RUN cat <<A <<B\nRUN one\nA\nRUN two\nB\nRUN yes") == ["cat <<A <<B", "yes"]
+    assert args("RUN cat <<END-OF>x\nRUN no\nEND\nEND-OF\nRUN yes") == ["cat <<END-OF>x", "yes"]
+    assert args("RUN cat <<EOF\nRUN no\n  EOF\n\tEOF\nEOF\nRUN yes") == ["cat <<EOF", "yes"]
+    assert args("RUN cat <<-'E F'\nRUN no\n E F\n\t\tE F\nRUN yes") == ["cat <<-'E F'", "yes"]
+    assert args("RUN cat <<EOF\nRUN yes") == ["cat <<EOF", "yes"]
+
+
+def test_byte_order_marks_and_decorators():
+    assert parse_source("\ufeffimport yaml", frozenset()) == (["yaml"], [])
+    assert parse_source("import a\n@a.deco()\ndef f(x=a.g()) -> a.h():\n    import b as a\n    a.k()\n", frozenset()) == (
+        ["a", "b"], ["a.deco", "a.g", "a.h", "b.k"])
