@@ -7,7 +7,7 @@ apt names are used as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def package_key(system: Column, name: Column) -> Column:
     return F.when(system == F.lit("pip"), pip_key(name)).otherwise(name)
 
 
+def key_column(df: DataFrame, system: str, name: str, key: str = "key") -> Column:
+    """The column ``key`` if ``df`` has it already, or the key made from its system and name."""
+    return F.col(key) if key in df.columns else package_key(F.col(system), F.col(name))
+
+
 def strip_extras(name: Column) -> Column:
     """Drop a trailing ``[extras]`` suffix from a requirement name (``a[b,c]`` -> ``a``)."""
     return F.regexp_replace(name, r"\[[^\]]*\]$", "")

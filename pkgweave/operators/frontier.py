@@ -1,12 +1,9 @@
 """Breadth-first frontier loops shared by include resolution, graph closure and traversal.
 
 Each round expands the last frontier by one step (a join), de-duplicates it and removes rows
-already reached. Reached rows are kept as the list of per-round frontiers, each reliably
-checkpointed, so nothing is rewritten and a lost executor costs at most the current round.
-
-Of the rows already reached only those that come up again matter, so they are narrowed down to
-the new rows' keys first; adaptive execution picks both joins by size. The loop fails instead of
-truncating if rows are left after ``max_rounds``.
+already reached (an anti join). Reached rows are kept as the list of per-round frontiers, each
+reliably checkpointed, so nothing is rewritten and a lost executor costs at most the current round.
+The loop fails instead of truncating if rows are left after ``max_rounds``.
 """
 
 from __future__ import annotations
@@ -31,20 +28,11 @@ def expand(start: DataFrame, step: Callable[[DataFrame, int], DataFrame], keys:
 
     A row's non-key columns come from the round that first reached it.
     """
-    frontier = cut(start.dropDuplicates(keys))
-    parts = [frontier]
-    size = frontier.count()
-    rounds = 0
-    while size > 0:
-        rounds += 1
-        nxt = cut(step(frontier, rounds).dropDuplicates(keys))
-        if nxt.isEmpty():
-            break
+    parts = [cut(start.dropDuplicates(keys))]
+    for rounds in range(1, max_rounds + 2):
         seen = _union([p.select(*keys) for p in parts])
-        known = seen.join(nxt.select(*keys), keys, "left_semi")
-        frontier = cut(nxt.join(known, keys, "left_anti"))
-        size = frontier.count()
-        if size and rounds > max_rounds:
-            raise RuntimeError(f"{what} did not finish within {max_rounds} rounds")
+        frontier = cut(step(parts[-1], rounds).dropDuplicates(keys).join(seen, keys, "left_anti"))
+        if frontier.isEmpty():
+            return _union(parts)
         parts.append(frontier)
-    return _union(parts)
+    raise RuntimeError(f"{what} did not finish within {max_rounds} rounds")

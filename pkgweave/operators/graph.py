@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.names import package_key
+from ..functions.names import key_column, package_key
 from ..functions.ranking import global_rank
 from ..session import cut
 from . import frontier
@@ -30,7 +30,7 @@ MAX_ROUNDS = 1000
 
 
 def _keyed(df: DataFrame, system: str, name: str, out_system: str, out_key: str) -> list:
-    return [F.col(system).alias(out_system), package_key(F.col(system), F.col(name)).alias(out_key)]
+    return [F.col(system).alias(out_system), key_column(df, system, name).alias(out_key)]
 
 
 def resource_edges(requires: DataFrame, provides: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def resource_edges(requires: DataFrame, provides: DataFrame) -> DataFrame:
 def association_graph_edges(associations: DataFrame) -> DataFrame:
     """Every curated association as a ``src -> dst`` edge between package keys, no threshold."""
     return associations.select(
-        F.col("src_system"), package_key(F.col("src_system"), F.col("src")).alias("src_key"),
-        F.col("dst_system"), package_key(F.col("dst_system"), F.col("dst")).alias("dst_key")
+        F.col("src_system"), key_column(associations, "src_system", "src", "src_key").alias("src_key"),
+        F.col("dst_system"), key_column(associations, "dst_system", "dst", "dst_key").alias("dst_key")
     ).distinct()
 
 
@@ -67,6 +67,18 @@ def dependency_edges(requires: DataFrame, provides: DataFrame, associations: Dat
                                        F.max("via_assoc").alias("via_assoc"))
 
 
+def named_packages(packages: DataFrame, requires: DataFrame, provides: DataFrame,
+                   associations: DataFrame) -> DataFrame:
+    """Every ``(system, key)`` named by packages, requires, provides or associations."""
+    out = packages.select("system", key_column(packages, "system", "name").alias("key"))
+    for t in (requires, provides):
+        out = out.union(t.select("system", key_column(t, "system", "package").alias("key")))
+    for end in ("src", "dst"):
+        out = out.union(associations.select(
+            f"{end}_system", key_column(associations, f"{end}_system", end, f"{end}_key")))
+    return out.distinct()
+
+
 def strong_associations(associations: DataFrame, min_confidence: float = 0.8,
                         sigmas: float = 3.0) -> DataFrame:
     """Confident edges whose lift is at least ``sigmas`` deviations above their source's mean."""

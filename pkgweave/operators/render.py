@@ -7,29 +7,38 @@ still gets a row where the output is defined for every project.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.systems import default_rules
+
 DEFAULT_IMAGE = "python:2.7.13"
 
 
-def pinned(ordered: DataFrame, pins: DataFrame) -> DataFrame:
+def pinned(ordered: DataFrame, pins: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Ordered packages whose name carries the version in ``pins`` (``system, key, version``), if any."""
-    sign = F.when(F.col("system") == "apt", F.lit("=")).otherwise(F.lit("=="))
+    rules = rules or default_rules(ordered.sparkSession)
     return (ordered.join(pins.select("system", "key", "version"), ["system", "key"], "left")
-            .withColumn("name", F.concat("name", F.coalesce(F.concat(sign, "version"), F.lit("")))).drop("version"))
-
-
-def install_steps(ordered: DataFrame) -> DataFrame:
-    """``project_id, step, command, args``; step 0 updates the apt index when apt is used."""
-    steps = ordered.select(
-        "project_id", "step",
-        F.when(F.col("system") == "apt", F.lit("apt-get")).otherwise(F.lit("pip")).alias("command"),
-        F.when(F.col("system") == "apt", F.array(F.lit("install"), F.lit("-y"), F.col("name")))
-        .otherwise(F.array(F.lit("install"), F.col("name"))).alias("args"))
-    update = (ordered.filter(F.col("system") == "apt").select("project_id").distinct()
-              .select("project_id", F.lit(0).alias("step"), F.lit("apt-get").alias("command"),
-                      F.array(F.lit("update")).alias("args")))
+            .join(rules.select("system", "pin"), "system")
+            .withColumn("name", F.concat("name", F.coalesce(F.concat("pin", "version"), F.lit("")))).drop("version", "pin"))
+
+
+def install_steps(ordered: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """``project_id, step, command, args``: how each package is installed, by its system's rule.
+
+    The systems of a project that have an update command run it first, by system name, the last
+    of them at step 0.
+    """
+    rules = rules or default_rules(ordered.sparkSession)
+    ruled = ordered.join(rules.select("system", "install", "update"), "system")
+    words = F.split("install", " ")
+    steps = ruled.select("project_id", "step", words[0].alias("command"),
+                         F.concat(F.slice(words, F.lit(2), F.size(words)), F.array("name")).alias("args"))
+    later_first = Window.partitionBy("project_id").orderBy(F.desc("system"))
+    words = F.split("update", " ")
+    update = (ruled.filter(F.col("update").isNotNull()).select("project_id", "system", "update").distinct()
+              .select("project_id", (1 - F.row_number().over(later_first)).alias("step"), words[0].alias("command"),
+                      F.slice(words, F.lit(2), F.size(words)).alias("args")))
     return update.unionByName(steps)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.names import package_key, pip_key
+from ..functions.names import key_column, pip_key
 from ..session import cut
 from . import frontier
 
@@ -39,12 +39,12 @@ def candidate_packages(resources: DataFrame, provides: DataFrame, packages: Data
         prefixes = prefixes.filter(F.concat("resource", F.lit(".")).startswith(F.concat("prefix", F.lit("."))))
     offered = (provides.filter(F.col("system") == system)
                .select(F.col("resource").alias("prefix"), "system",
-                       package_key(F.col("system"), F.col("package")).alias("key")).distinct())
+                       key_column(provides, "system", "package").alias("key")).distinct())
     by_prefix = prefixes.join(offered, "prefix").select("resource", "system", "key",
                                                         F.lit("provides").alias("via"))
     named = (packages.filter(F.col("system") == system)
              .select(F.col("name").alias("resource"), "system",
-                     package_key(F.col("system"), F.col("name")).alias("key")).distinct())
+                     key_column(packages, "system", "name").alias("key")).distinct())
     by_name = imports.join(named, "resource").select("resource", "system", "key",
                                                      F.lit("name").alias("via"))
     return by_prefix.unionByName(by_name).distinct()

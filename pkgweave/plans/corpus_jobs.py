@@ -12,12 +12,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import package_key, split_token, strip_extras
+from ..functions import versions
+from ..functions.names import package_key, pip_key, split_token, strip_extras
+from ..functions.shell import cut_at_version
 from ..operators import dockerfile as dk
-from ..operators import mining
+from ..operators import frontier, mining
 from ..operators import requirements as rq
 from ..session import cut, work_dir
 from ..sources import manifests as mf
+from ..sources import registry as reg
 from ..sources.tables import read_table
 from . import mining_jobs
 
@@ -193,6 +196,69 @@ class Corpus:
                 .agg(F.count(F.lit(1)).alias("n_files")))
 
 
+    @cached_property
+    def pip_requirements(self) -> DataFrame:
+        """(file url, key, conditions) of every pip package mention, both corpora."""
+        dock = dk.pip_command_targets(self.expanded, self.pip_prefixes).select("url", "kind", "target")
+        listed = rq.requirement_targets(self.requirement_files).select(F.col("url").alias("file_url"), "kind", "target")
+        found = dock.unionByName(self.reached.join(listed, "file_url").select(F.col("root_url").alias("url"), "kind", "target"))
+        name = cut_at_version(F.col("target"))
+        return (found.filter((F.col("kind") == "package") & (name != ""))
+                .select("url", pip_key(strip_extras(name)).alias("key"),
+                        versions.conditions_of(F.substr("target", F.length(name) + 1)).alias("conditions")).distinct())
+
+
+class History(Corpus):
+    """The extraction stages over every version of every file instead of the current ones.
+
+    A version is one fetch, in force from then until the URL's next fetch. Its ``url`` carries the
+    fetch's number after a ``#``, so that the stages tell versions apart.
+    """
+
+    @cached_property
+    def file_versions(self) -> DataFrame:
+        spans = mf.fetch_spans(self.manifests).filter(F.col("error").isNull())
+        return cut(spans.withColumn("address", F.col("url")).withColumn("url", F.concat_ws("#", "url", "fetch_id")))
+
+    @cached_property
+    def dockerfiles(self) -> DataFrame:
+        return self.file_versions.filter(F.col("kind") == "Dockerfile")
+
+    @cached_property
+    def requirement_files(self) -> DataFrame:
+        return self.file_versions.filter(F.col("kind") == "Requirements")
+
+    @cached_property
+    def reached(self) -> DataFrame:
+        """Versions each root file reaches through includes, and for how long: ``root, url, since, until``."""
+        files = self.requirement_files.select("address", "url", "since", "until", "dir_no")
+        start = files.filter(F.col("dir_no").isNotNull()).select(F.col("address").alias("root"), "url", "since", "until")
+        targets = cut(self.include_edges.join(files.select(
+            F.col("address").alias("target_url"), F.col("url").alias("target"), F.col("since").alias("from"),
+            F.col("until").alias("to")), "target_url").select("url", "target", "from", "to"))
+
+        def advance(front: DataFrame, depth: int) -> DataFrame:
+            return front.join(targets, "url").select(
+                "root", F.col("target").alias("url"), F.greatest("since", "from").alias("since"),
+                F.least("until", "to").alias("until")).filter("since < until")
+
+        return frontier.expand(start, advance, ["root", "url", "since", "until"], rq.MAX_INCLUDE_DEPTH, "include resolution")
+
+    @cached_property
+    def packages(self) -> DataFrame:
+        """Unbroken spans in which a file installs a package: ``url, system, key, added_at, dropped_at``."""
+        def keyed(mentions: DataFrame) -> DataFrame:
+            key = package_key(F.col("system"), strip_extras(F.col("name")))
+            return mentions.filter(F.col("kind") == "package").select("url", "system", key.alias("key")).distinct()
+
+        spans = self.dockerfiles.select(F.col("address").alias("root"), "url", "since", "until")
+        found = (keyed(self.apt.unionByName(self.pip)).join(spans, "url")
+                 .unionByName(keyed(self.requirement_mentions).join(self.reached, "url")))
+        return mf.joined_spans(found.withColumn("url", F.col("root")), ["url", "system", "key"]).select(
+            "url", "system", "key", F.col("since").alias("added_at"),
+            F.when(F.col("until") < F.lit(mf.END_OF_TIME).cast("timestamp"), F.col("until")).alias("dropped_at"))
+
+
 def write_text_lines(b: DataFrame, path: str) -> None:
     """One line per basket, id first; a basket without an id gets one derived from its file's URL."""
     own_id = F.coalesce("basket_id", F.shiftrightunsigned(F.xxhash64("url"), 1)).cast("string")
@@ -379,6 +445,25 @@ def version_pins(spark: SparkSession, root: str) -> DataFrame:
     return Corpus(spark, root).version_pins
 
 
+def joint_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per repository and registered pip package, the newest release that suits all manifests.
+
+    ``version`` is null where no release meets all ``conditions``.
+    """
+    c = Corpus(spark, root)
+    wanted = (c.pip_requirements.join(c.snapshot.select("url", "repo"), "url")
+              .select("repo", "key", F.explode_outer("conditions").alias("condition"))
+              .groupBy("repo", "key").agg(F.array_sort(F.collect_set("condition")).alias("conditions")))
+    released = reg.released_versions(read_table(spark, root, "registry_docs")).filter(F.size("versions") > 0)
+    return wanted.join(released.select("key", "versions"), "key").select(
+        "repo", "key", "conditions", versions.newest(F.col("versions"), F.col("conditions")).alias("version"))
+
+
+def manifest_package_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each crawled manifest began and ceased to install each package, includes resolved."""
+    return History(spark, root).packages
+
+
 def missing_companions(spark: SparkSession, root: str) -> DataFrame:
     """Packages a manifest lacks although files with the same packages nearly always install them.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import package_key
+from ..functions.systems import default_rules
 from ..operators import graph
 from ..sources import registry as reg
 from ..sources.tables import read_table
 
+GRAPH_TABLES = ("packages", "requires", "provides", "associations")
+
 
 def _key(system: str, name: str) -> str:
     return f"CASE WHEN {system} = 'pip' THEN replace(lower({name}), '_', '-') ELSE {name} END"
@@ -148,15 +150,15 @@ def resource_edges(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "provides"))
 
 
-def edges(spark: SparkSession, root: str, only: str | None = None,
-          associations: DataFrame | None = None) -> DataFrame:
-    """The dependency edges the traversal follows (see :func:`graph.dependency_edges`).
+def graph_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables that describe the package graph, by name."""
+    return {name: read_table(spark, root, name) for name in GRAPH_TABLES}
 
-    ``associations`` stands in for the curated table of that name.
-    """
-    return graph.dependency_edges(read_table(spark, root, "requires"),
-                                  read_table(spark, root, "provides"),
-                                  associations or read_table(spark, root, "associations"), only)
+
+def edges(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
+    """The dependency edges the traversal follows (see :func:`graph.dependency_edges`)."""
+    t = graph_tables(spark, root)
+    return graph.dependency_edges(t["requires"], t["provides"], t["associations"], only)
 
 
 def dependency_edges(spark: SparkSession, root: str, only: str | None = None) -> DataFrame:
@@ -171,37 +173,22 @@ def strong_associations(spark: SparkSession, root: str, min_confidence: float =
                                      min_confidence, sigmas)
 
 
-def candidates_named(spark: SparkSession, root: str, associations: DataFrame | None = None) -> DataFrame:
-    """Every ``(system, key)`` named by packages, requires, provides or associations."""
-    t = {n: read_table(spark, root, n) for n in ("packages", "requires", "provides")}
-    t["associations"] = associations or read_table(spark, root, "associations")
-    parts = [
-        t["packages"].select("system", package_key(F.col("system"), F.col("name")).alias("key")),
-        t["requires"].select("system", package_key(F.col("system"), F.col("package")).alias("key")),
-        t["provides"].select("system", package_key(F.col("system"), F.col("package")).alias("key")),
-        t["associations"].select(F.col("src_system").alias("system"),
-                                 package_key(F.col("src_system"), F.col("src")).alias("key")),
-        t["associations"].select(F.col("dst_system").alias("system"),
-                                 package_key(F.col("dst_system"), F.col("dst")).alias("key")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out.distinct()
-
-
-def validate(named: DataFrame, records: DataFrame) -> DataFrame:
-    """Installable packages among ``named``: every apt package, registered pip packages."""
+def validate(named: DataFrame, records: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Installable packages among ``named``: ``system, key, name``.
+
+    Where the system's rule asks for it, a package must be registered and has its name there; any
+    other is named after its key. Systems without a rule have no installable packages.
+    """
+    rules = rules or default_rules(named.sparkSession)
     ok = reg.registered(records).withColumnRenamed("name", "reg_name")
-    apt = named.filter(F.col("system") == "apt").select("system", "key", F.col("key").alias("name"))
-    pip = (named.filter(F.col("system") == "pip").join(ok, "key")
-           .select("system", "key", F.col("reg_name").alias("name")))
-    return apt.unionByName(pip)
+    return (named.join(rules.select("system", "registered"), "system").join(ok, "key", "left")
+            .filter(~F.col("registered") | F.col("reg_name").isNotNull())
+            .select("system", "key", F.when(F.col("registered"), F.col("reg_name")).otherwise(F.col("key")).alias("name")))
 
 
 def validate_packages(spark: SparkSession, root: str) -> DataFrame:
     """Packages that can be installed, pip ones under the registry's spelling."""
-    return validate(candidates_named(spark, root), registry_records(spark, root))
+    return validate(graph.named_packages(**graph_tables(spark, root)), registry_records(spark, root))
 
 
 def registry_name_mismatches(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.names import strip_extras
-from ..operators import graph, mining
+from ..functions.systems import keyed_graph
+from ..operators import graph, mining, paths
 from ..operators import pysource as ps
 from ..operators import render
 from ..operators import resolve as rs
@@ -31,26 +32,35 @@ WHERE s.content IS NOT NULL
 
 
 class Inference:
-    """The inference stages over one folder of tables; ``projects`` may be narrowed."""
+    """The inference stages over one folder of tables.
+
+    ``tables`` stand in for tables of that folder, and ``projects`` for the projects to infer.
+    ``systems`` are the rules of the package systems, if other than pip's and apt's own.
+    """
 
     def __init__(self, spark: SparkSession, root: str, only: str | None = None,
                  projects: DataFrame | None = None, static: dict | None = None,
-                 associations: DataFrame | None = None):
+                 tables: dict[str, DataFrame] | None = None, systems: DataFrame | None = None):
         if only not in (None, "deps", "assoc"):
             raise ValueError(f"only must be None, 'deps' or 'assoc', not {only!r}")
         self.spark = spark
         self.root = root
         self.only = only
-        self._projects = projects
-        self.associations = associations
+        self._tables = dict(tables or {}, **({} if projects is None else {"projects": projects}))
+        self.systems = systems
         self._static = static or {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self._tables[name] if name in self._tables else read_table(self.spark, self.root, name)
+
+    @cached_property
+    def graph_tables(self) -> dict[str, DataFrame]:
+        tables = {name: self.table(name) for name in graph_jobs.GRAPH_TABLES}
+        return tables if self.systems is None else keyed_graph(tables, self.systems)
 
     @cached_property
     def projects(self) -> DataFrame:
-        return self._projects if self._projects is not None else self.table("projects")
+        return self.table("projects")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -79,7 +89,7 @@ class Inference:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return rs.candidate_packages(self.resources, self.table("provides"), self.table("packages"))
+        return rs.candidate_packages(self.resources, self.graph_tables["provides"], self.graph_tables["packages"])
 
     @cached_property
     def records(self) -> DataFrame:
@@ -88,12 +98,13 @@ class Inference:
     @cached_property
     def valid(self) -> DataFrame:
         return self._static.get("valid") or cut(graph_jobs.validate(
-            graph_jobs.candidates_named(self.spark, self.root, self.associations), self.records))
+            graph.named_packages(**self.graph_tables), self.records, self.systems))
 
     @cached_property
     def edges(self) -> DataFrame:
+        t = self.graph_tables
         return self._static.get("edges") or cut(
-            graph_jobs.edges(self.spark, self.root, self.only, self.associations))
+            graph.dependency_edges(t["requires"], t["provides"], t["associations"], self.only))
 
     @cached_property
     def direct(self) -> DataFrame:
@@ -116,7 +127,7 @@ class Inference:
 
     @cached_property
     def steps(self) -> DataFrame:
-        return render.install_steps(self.ordered)
+        return render.install_steps(self.ordered, self.systems)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -230,6 +241,49 @@ def unknown_imports(spark: SparkSession, root: str) -> DataFrame:
     return rs.unknown_imports(inf.resources, inf.direct)
 
 
+def install_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Which of a project's packages can be installed at the same time, in as few waves as possible."""
+    inf = Inference(spark, root)
+    columns = ["project_id", "system", "key", "name"]
+    waves = paths.install_waves(inf.edges, inf.valid)
+    return (inf.direct.select(*columns).unionByName(inf.transitive.select(*columns))
+            .join(waves, ["system", "key"], "left").select(*columns, F.coalesce("wave", F.lit(1)).alias("wave")))
+
+
+def unavoidable_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """For each package of a project, the packages through which every dependency path leads to it."""
+    inf = Inference(spark, root)
+    columns = ["project_id", "system", "key"]
+    return paths.drags(inf.direct.select(*columns).unionByName(inf.transitive.select(*columns)),
+                       paths.unavoidable(inf.direct, inf.edges))
+
+
+def registry_refresh(spark: SparkSession, root: str, split: str = "2026-07-01 00:00:00+00:00") -> DataFrame:
+    """Projects whose Dockerfile the registry fetches since ``split`` have changed.
+
+    ``added`` and ``removed`` name the packages that only the new or only the old one installs.
+    """
+    new = Inference(spark, root)
+    docs = new.table("registry_docs")
+    shared = {"edges": new.edges, "reach": cut(new.reach)}
+    new = Inference(spark, root, static=shared)
+    old = Inference(spark, root, static=shared, tables={"registry_docs": docs.filter(
+        F.col("fetched_at") < F.lit(split).cast("timestamp"))})
+    old.resources = new.resources = cut(new.resources)  # imports don't depend on the registry
+
+    def built(inf: Inference, text: str, packages: str) -> DataFrame:
+        ordered = cut(inf.ordered)
+        inf.ordered = ordered
+        own = ordered.groupBy("project_id").agg(F.collect_set(F.concat_ws(":", "system", "key")).alias(packages))
+        return inf.output().select("project_id", F.col("output").alias(text)).join(own, "project_id", "left").withColumn(
+            packages, F.coalesce(packages, F.array().cast("array<string>")))
+
+    both = built(new, "dockerfile", "now").join(built(old, "before", "then"), "project_id")
+    return both.filter("dockerfile <> before").select(
+        "project_id", F.array_sort(F.array_except("now", "then")).alias("added"),
+        F.array_sort(F.array_except("then", "now")).alias("removed"), "dockerfile")
+
+
 def loose_match_dependencies(spark: SparkSession, root: str) -> DataFrame:
     """Direct dependencies that rest only on matches inside a name, such as ``yaml`` in ``yamllint``."""
     inf = Inference(spark, root)
@@ -268,5 +322,5 @@ def crawl_to_environments(spark: SparkSession, root: str, out_dir: str | None =
         mined = mined.withColumn(side, F.when(F.col(f"{side}_system") == "pip", strip_extras(F.col(side)))
                                  .otherwise(F.col(side)))
     mined.write.mode("errorifexists").parquet(f"{path}/associations")
-    inf = Inference(spark, root, associations=spark.read.parquet(f"{path}/associations"))
+    inf = Inference(spark, root, tables={"associations": spark.read.parquet(f"{path}/associations")})
     return render.render_dockerfiles(inf.projects, inf.steps)

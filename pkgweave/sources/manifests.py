@@ -9,7 +9,7 @@ extraction job reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RAW_HOST = "https://raw.codehost.test/"
@@ -68,6 +68,30 @@ def latest_fetches(manifests: DataFrame, kind: str | None = None) -> DataFrame:
     return files.join(latest, ["url", "fetch_id"]).dropDuplicates(["url", "fetch_id"])
 
 
+END_OF_TIME = "9999-01-01 00:00:00+00:00"
+
+
+def fetch_spans(manifests: DataFrame) -> DataFrame:
+    """Every fetch with its decoded text and the time it was the latest of its URL: ``since, until``.
+
+    Of fetches at the same moment the one with the highest id counts.
+    """
+    following = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at"))
+    spans = (manifests.groupBy("url", "fetched_at").agg(F.max("fetch_id").alias("fetch_id"))
+             .select("url", "fetch_id", F.col("fetched_at").alias("since"), F.coalesce(following, F.lit(END_OF_TIME).cast("timestamp")).alias("until")))
+    return decoded_fetches(manifests.join(spans, ["url", "fetch_id"]).dropDuplicates(["url", "fetch_id"]))
+
+
+def joined_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, since, until`` with the spans of a key that touch or overlap made one."""
+    order = Window.partitionBy(*keys).orderBy("since", "until")
+    before = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(before >= F.col("since"), 0).otherwise(1)
+    return (spans.select(*keys, "since", "until").withColumn("_starts", starts)
+            .withColumn("_span", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_span").agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("_span"))
+
+
 def manifest_snapshot(manifests: DataFrame, kind: str | None = None) -> DataFrame:
     """Current decoded text of every fetched URL, failures flagged in ``error``."""
     return decoded_fetches(latest_fetches(manifests, kind)).select(*SNAPSHOT_COLUMNS)
