@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import shell
-from ..functions.names import package_key
+from ..functions.names import package_key, strip_extras
 
 # Ship this module's worker code with the tasks, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -307,6 +307,18 @@ def apt_command_targets(expanded: DataFrame, prefixes: list[list[str]] = DEFAULT
     return expanded.select("url", F.explode(apt_targets(args)).alias("target"))
 
 
+def package_installs(expanded: DataFrame, apt_prefixes: list[list[str]] = DEFAULT_APT_PREFIXES,
+                     pip_prefixes: list[list[str]] = DEFAULT_PIP_PREFIXES) -> DataFrame:
+    """Which command installs which package: ``url, instr_no, cmd_no, system, key``."""
+    args = _after_install(_after_prefix(F.col("words"), apt_prefixes))
+    apt = expanded.select("url", "instr_no", "cmd_no", F.lit("apt").alias("system"), F.explode(apt_names(args)).alias("name"))
+    pip = (pip_command_targets(expanded, pip_prefixes).filter(F.col("kind") == "package")
+           .select("url", "instr_no", "cmd_no", F.lit("pip").alias("system"), shell.cut_at_version(F.col("target")).alias("name")))
+    found = apt.unionByName(pip).filter(F.col("name") != "")
+    return found.select("url", "instr_no", "cmd_no", "system",
+                        package_key(F.col("system"), strip_extras(F.col("name"))).alias("key")).distinct()
+
+
 def unbound_variables(expanded: DataFrame) -> DataFrame:
     """Per file and variable, the dropped words that name it first."""
     d = expanded.select("url", "instr_no", F.explode("dropped").alias("word"))

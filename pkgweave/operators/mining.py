@@ -71,23 +71,19 @@ def frequent_itemsets_weighted(weighted: DataFrame, n: int, min_count: int,
     if max_len == 1 or level.isEmpty():
         return _with_support(results, n)
     baskets = cut(_prune_to_frequent(weighted, level))
-    # rows: basket items B, weight, a frequent set S contained in B, position of S's last item
-    rows = baskets.select("items", "weight", F.posexplode("items").alias("_p", "_x")) \
-        .select("items", "weight", F.array("_x").alias("s"), (F.col("_p") + 1).alias("last"))
-    k = 1
+    # rows: a frequent set S, and the weight and later items of a basket that holds it
+    rows = baskets.select(F.array().cast("array<string>").alias("s"), "weight", F.col("items").alias("rest"))
+    k = 0
     while max_len is None or k < max_len:
-        ext = rows.select(
-            "items", "weight", "s", "last",
-            F.posexplode(F.expr("slice(items, last + 1, size(items) - last)")).alias("_o", "_y")) \
-            .select("items", "weight", F.concat("s", F.array("_y")).alias("s"),
-                    (F.col("last") + F.col("_o") + 1).alias("last"))
-        ext = cut(ext)
-        counts = cut(ext.groupBy("s").agg(F.sum("weight").alias("freq"))
-                     .filter(F.col("freq") >= min_count))
-        if counts.isEmpty():
-            break
-        results.append(counts.select(F.col("s").alias("items"), "freq"))
-        rows = cut(ext.join(counts.select("s"), "s", "left_semi"))
+        ext = rows.select("s", "weight", "rest", F.posexplode("rest").alias("_p", "_x")).select(
+            F.concat("s", F.array("_x")).alias("s"), "weight", F.expr("slice(rest, _p + 2, size(rest))").alias("rest"))
+        if k > 0:  # single items are counted above
+            counts = cut(ext.groupBy("s").agg(F.sum("weight").alias("freq")).filter(F.col("freq") >= min_count))
+            if counts.isEmpty():
+                break
+            results.append(counts.select(F.col("s").alias("items"), "freq"))
+            ext = ext.join(counts.select("s"), "s", "left_semi")
+        rows = cut(ext.filter(F.size("rest") > 0))
         k += 1
     return _with_support(results, n)
 
@@ -114,22 +110,25 @@ def _anchored(sets: DataFrame, counts: DataFrame) -> DataFrame:
             .groupBy("items").agg(F.min_by("item", F.struct("freq", "item")).alias("anchor")))
 
 
-def itemset_support(baskets: DataFrame, query_sets: DataFrame) -> DataFrame:
-    """Fraction of baskets containing each query set (``items``): ``items, freq, support``.
+def containing_sets(queries: DataFrame, weighted: DataFrame) -> DataFrame:
+    """``items, b_items, weight``: each query set with every weighted basket that contains it.
 
     Each query set is matched only against the baskets holding its rarest item, then
     containment is checked on the arrays. A hot item never anchors a set that also holds a
     rarer item, so the work per set is the frequency of its rarest item.
     """
+    by_item = weighted.select(F.col("items").alias("b_items"), "weight",
+                              F.explode("items").alias("anchor"))
+    return (_anchored(queries, _item_counts(weighted)).join(by_item, "anchor")
+            .filter(F.forall("items", lambda x: F.array_contains(F.col("b_items"), x))))
+
+
+def itemset_support(baskets: DataFrame, query_sets: DataFrame) -> DataFrame:
+    """Fraction of baskets containing each query set (``items``): ``items, freq, support``."""
     n = baskets.count()
     weighted = cut(weighted_baskets(baskets))
-    counts = _item_counts(weighted)
     queries = query_sets.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
-    by_item = weighted.select(F.col("items").alias("b_items"), "weight",
-                              F.explode("items").alias("anchor"))
-    matched = (_anchored(queries, counts).join(by_item, "anchor")
-               .filter(F.forall("items", lambda x: F.array_contains(F.col("b_items"), x)))
-               .groupBy("items").agg(F.sum("weight").alias("freq")))
+    matched = containing_sets(queries, weighted).groupBy("items").agg(F.sum("weight").alias("freq"))
     return (queries.join(matched, "items", "left")
             .select("items", F.coalesce(F.col("freq"), F.lit(0)).cast("bigint").alias("freq"))
             .withColumn("support", F.col("freq") / F.lit(float(n))))

@@ -129,9 +129,14 @@ def inference_summary(projects: DataFrame, resources: DataFrame, direct: DataFra
         "resources", "direct", "transitive")
 
 
+def unresolved_imports(resources: DataFrame, direct: DataFrame) -> DataFrame:
+    """``project_id, resource`` of the imports that no installable package satisfies."""
+    resolved = direct.select("project_id", F.explode("resolved_from").alias("resource")).distinct()
+    return resources.join(resolved, ["project_id", "resource"], "left_anti")
+
+
 def unknown_imports(resources: DataFrame, direct: DataFrame) -> DataFrame:
     """Imports no installable package satisfies, with the number of projects affected."""
-    resolved = direct.select("project_id", F.explode("resolved_from").alias("resource")).distinct()
-    return (resources.join(resolved, ["project_id", "resource"], "left_anti")
+    return (unresolved_imports(resources, direct)
             .groupBy("resource").agg(F.count(F.lit(1)).alias("n_projects"))
             .select("resource", F.col("n_projects").cast("bigint")))

@@ -16,7 +16,7 @@ from ..functions import versions
 from ..functions.names import package_key, pip_key, split_token, strip_extras
 from ..functions.shell import cut_at_version
 from ..operators import dockerfile as dk
-from ..operators import frontier, mining
+from ..operators import frontier, mining, sequences
 from ..operators import requirements as rq
 from ..session import cut, work_dir
 from ..sources import manifests as mf
@@ -464,6 +464,16 @@ def manifest_package_history(spark: SparkSession, root: str) -> DataFrame:
     return History(spark, root).packages
 
 
+def install_sequences(spark: SparkSession, root: str, min_fraction: float = 0.02) -> DataFrame:
+    """Orders in which Dockerfiles commonly install packages, one command after another."""
+    c = Corpus(spark, root)
+    installs = cut(dk.package_installs(c.expanded, c.apt_prefixes, c.pip_prefixes).select(
+        "url", F.struct("instr_no", "cmd_no").alias("step"), F.concat_ws(":", "system", "key").alias("item")))
+    n = installs.select("url").distinct().count()
+    found = sequences.frequent_sequences(installs, max(2, mining.min_count_for(n, min_fraction)))
+    return found.select(F.col("items").alias("packages"), "n_files", (F.col("n_files") / F.lit(float(max(n, 1)))).alias("support"))
+
+
 def missing_companions(spark: SparkSession, root: str) -> DataFrame:
     """Packages a manifest lacks although files with the same packages nearly always install them.
 

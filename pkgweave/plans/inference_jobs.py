@@ -8,13 +8,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.names import strip_extras
+from ..functions.names import pip_key, strip_extras
 from ..functions.systems import keyed_graph
 from ..operators import graph, mining, paths
 from ..operators import pysource as ps
 from ..operators import render
 from ..operators import resolve as rs
+from ..operators.images import shared_images
 from ..operators.similarity import similar_sets
+from ..operators.spelling import near_names
 from ..sources import registry as reg
 from ..session import cut, work_dir
 from ..sources.tables import read_table
@@ -258,6 +260,33 @@ def unavoidable_dependencies(spark: SparkSession, root: str) -> DataFrame:
                        paths.unavoidable(inf.direct, inf.edges))
 
 
+def shared_base_images(spark: SparkSession, root: str) -> DataFrame:
+    """A few sets of packages that, as base images, spare the projects as many installs as possible."""
+    inf = Inference(spark, root, "deps")
+    columns = ["project_id", "system", "key"]
+    sets = (inf.direct.select(*columns).union(inf.transitive.select(*columns)).groupBy("project_id")
+            .agg(F.collect_set(F.concat_ws(":", "system", "key")).alias("packages")))
+    return shared_images(sets, inf.projects.count())
+
+
+def misspelt_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Package names in manifests and imports that don't exist, one slip away from one that does."""
+    inf = Inference(spark, root)
+    listed = cut(corpus_jobs.package_popularity(spark, root).filter("system = 'pip'").select("key", "n_files"))
+    imported = cut(rs.unresolved_imports(inf.resources, inf.direct)
+                   .select("project_id", pip_key(F.substring_index("resource", ".", 1)).alias("key"))
+                   .groupBy("key").agg(F.count_distinct("project_id").alias("n_projects")))
+    known = reg.registered(inf.records).select("key")
+    suspects = listed.select("key").union(imported.select("key")).distinct().join(known, "key", "left_anti")
+
+    def count(name: str):
+        return F.coalesce(name, F.lit(0)).cast("long").alias(name)
+
+    return (near_names(suspects, known).join(listed, "key", "left").join(imported, "key", "left")
+            .join(listed.toDF("suggestion", "suggestion_files"), "suggestion", "left")
+            .select("key", "suggestion", count("n_files"), count("n_projects"), count("suggestion_files")))
+
+
 def registry_refresh(spark: SparkSession, root: str, split: str = "2026-07-01 00:00:00+00:00") -> DataFrame:
     """Projects whose Dockerfile the registry fetches since ``split`` have changed.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import mining
-from ..session import cut
 from ..sources import baskets as bk
 from ..sources.tables import SCHEMAS
 from . import common
@@ -22,27 +21,18 @@ def basket_source(spark: SparkSession, path: str) -> DataFrame:
     return bk.read_basket_text(common.stream_parquet(spark, path, SCHEMAS["basket_log"]))
 
 
-def streaming_item_counts(spark: SparkSession, source_path: str, state_dir: str,
-                          n_buckets: int = common.DEFAULT_BUCKETS) -> DataFrame:
+def streaming_item_counts(spark: SparkSession, source_path: str, state_dir: str) -> DataFrame:
     """Running basket counts per item; Spark's state store keeps the counts between batches.
 
     The aggregation runs in update mode: each micro-batch emits the new totals of the items it
-    touched, which replace the stored rows bucket by bucket.
+    touched, and an item's newest total is its count.
     """
-    counts = common.BucketedTable(spark, f"{state_dir}/counts", COUNT_SCHEMA)
     items = basket_source(spark, source_path).select(F.explode("items").alias("item"))
     running = items.groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upd = cut(batch.withColumn("bucket", common.bucket_of(F.col("item"), n_buckets)))
-        buckets = common.touched_buckets(upd)
-        if not buckets:
-            return
-        kept = counts.read(buckets, batch_id).join(upd.select("item"), "item", "left_anti")
-        counts.write(kept.unionByName(upd.select("item", "freq", "bucket")), batch_id)
-
-    common.run_available(running, handle, f"{state_dir}/checkpoint", output_mode="update")
-    return counts.read().select("item", "freq")
+    common.run_available(running, lambda batch, batch_id: common.write_batch(batch, f"{state_dir}/counts", batch_id),
+                         f"{state_dir}/checkpoint", output_mode="update")
+    totals = common.read_batches(spark, f"{state_dir}/counts", COUNT_SCHEMA)
+    return totals.groupBy("item").agg(F.max_by("freq", "batch_id").alias("freq"))
 
 
 def streaming_frequent_itemsets(spark: SparkSession, source_path: str, state_dir: str,

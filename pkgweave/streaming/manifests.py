@@ -1,11 +1,10 @@
 """Incremental manifest snapshot and mentions from the fetch log read as a stream.
 
-Per micro-batch: repeated deliveries are dropped, the batch's fetch ids are merged into a
-per-URL id table (for ``n_fetches``), and each touched URL keeps the later of its stored
-fetch and the batch's latest fetch (latest ``fetched_at``, ties to the larger ``fetch_id``),
-so late and repeated rows change nothing. Package mentions are extracted only for URLs whose
-current fetch changed and are stored with the snapshot row; a fetch with an error stores no
-mentions, which removes the URL's old ones.
+Each micro-batch stores its fetches as narrow rows; only the latest of a URL within the batch also
+keeps its text and, if wanted, the package mentions extracted from it. The latest fetch of all is
+the latest of its own batch too, so the current snapshot is found among the stored rows: by
+``fetched_at``, ties to the larger ``fetch_id``. Late and repeated rows change nothing, and a fetch
+with an error stores no mentions, which removes the URL's old ones.
 """
 
 from __future__ import annotations
@@ -36,13 +35,9 @@ STATE_SCHEMA = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("text", T.StringType()),
     T.StructField("error", T.StringType()),
-    T.StructField("n_fetches", T.LongType()),
     T.StructField("mentions", MENTION_TYPE),
 ])
 
-IDS_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetch_id", T.LongType())])
-
-
 def file_mentions(files: DataFrame) -> DataFrame:
     """Mentions of decoded current files (``url, kind, text``), includes not resolved."""
     from ..operators import dockerfile as dk
@@ -57,52 +52,34 @@ def file_mentions(files: DataFrame) -> DataFrame:
 
 
 class ManifestStream:
-    """Keeps the snapshot table (and optionally mentions) current from a fetch-log stream."""
+    """Keeps the snapshot (and optionally mentions) current from a fetch-log stream."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, with_mentions: bool = False,
-                 n_buckets: int = common.DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, state_dir: str, with_mentions: bool = False):
         self.spark = spark
         self.state_dir = state_dir
         self.with_mentions = with_mentions
-        self.n_buckets = n_buckets
-        self.snapshot = common.BucketedTable(spark, f"{state_dir}/snapshot", STATE_SCHEMA)
-        self.ids = common.BucketedTable(spark, f"{state_dir}/fetch_ids", IDS_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        new = cut(batch.dropDuplicates(["fetch_id"])
-                  .withColumn("bucket", common.bucket_of(F.col("url"), self.n_buckets)))
-        buckets = common.touched_buckets(new)
-        if not buckets:
-            return
-        ids = self.ids.read(buckets, batch_id).unionByName(new.select("url", "fetch_id", "bucket")).distinct()
-        ids = self.ids.write(ids, batch_id)
-        counts = ids.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"))
-
-        fresh = mf.decoded_fetches(mf.latest_fetches(new.drop("bucket"))).drop("n_fetches")
+        fetches = mf.decoded_fetches(cut(batch.dropDuplicates(["fetch_id"])))
+        latest = fetches.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("latest"))
+        rows = fetches.join(latest, "url").withColumn(
+            "text", F.when(F.col("fetch_id") == F.col("latest"), F.col("text")))
         if self.with_mentions:
-            found = file_mentions(fresh.filter(F.col("error").isNull()))
-            grouped = found.groupBy("url").agg(F.collect_list(F.struct("system", "pos", "kind", "name"))
-                                               .alias("mentions"))
-            fresh = fresh.join(grouped, "url", "left")
+            found = (file_mentions(rows.filter(F.col("text").isNotNull())).groupBy("url")
+                     .agg(F.collect_list(F.struct("system", "pos", "kind", "name")).alias("found")))
+            rows = rows.join(found, "url", "left").withColumn(
+                "mentions", F.when(F.col("text").isNotNull(), F.col("found")).cast(MENTION_TYPE))
         else:
-            fresh = fresh.withColumn("mentions", F.lit(None).cast(MENTION_TYPE))
-        fresh = fresh.withColumn("mentions", F.coalesce("mentions", F.array().cast(MENTION_TYPE)))
-        cols = [c for c in STATE_SCHEMA.fieldNames() if c != "n_fetches"]
-        old = self.snapshot.read(buckets, batch_id).select(*cols)
-        both = old.unionByName(fresh.select(*cols))
-        best = (both.groupBy("url").agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("r"))
-                .select("r.*").join(counts, "url")
-                .withColumn("bucket", common.bucket_of(F.col("url"), self.n_buckets)))
-        self.snapshot.write(best, batch_id)
-        # Quarantine: the batch's failed fetches, one folder per batch so a replay rewrites it.
-        (mf.decoded_fetches(new.drop("bucket")).filter(F.col("error").isNotNull()).drop("content")
-         .write.mode("overwrite").parquet(f"{self.state_dir}/quarantine/batch_id={batch_id}"))
+            rows = rows.withColumn("mentions", F.lit(None).cast(MENTION_TYPE))
+        common.write_batch(rows.select(*STATE_SCHEMA.fieldNames()), f"{self.state_dir}/fetches", batch_id)
+        common.write_batch(fetches.filter(F.col("error").isNotNull()).drop("content"), f"{self.state_dir}/quarantine", batch_id)
 
     def run(self, source: DataFrame) -> None:
         common.run_available(source, self.handle, f"{self.state_dir}/checkpoint")
 
     def table(self) -> DataFrame:
-        return self.snapshot.read()
+        """The current row of each URL, with its number of fetches."""
+        return mf.latest_fetches(common.read_batches(self.spark, f"{self.state_dir}/fetches", STATE_SCHEMA))
 
 
 def manifest_source(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -110,20 +87,17 @@ def manifest_source(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 
 
 def manifest_stream_upsert(spark: SparkSession, source_path: str, state_dir: str,
-                           n_buckets: int = common.DEFAULT_BUCKETS, files_per_batch: int = 1) -> DataFrame:
-    """Run the snapshot upsert over everything available and return the snapshot table.
-
-    Choose ``n_buckets`` for the size of the whole table, and keep it for a given ``state_dir``.
-    """
-    job = ManifestStream(spark, state_dir, n_buckets=n_buckets)
+                           files_per_batch: int = 1) -> DataFrame:
+    """Run the snapshot upsert over everything available and return the snapshot table."""
+    job = ManifestStream(spark, state_dir)
     job.run(manifest_source(spark, source_path, files_per_batch))
     return job.table().select(*mf.SNAPSHOT_COLUMNS)
 
 
 def incremental_mentions(spark: SparkSession, source_path: str, state_dir: str,
-                         n_buckets: int = common.DEFAULT_BUCKETS, files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 1) -> DataFrame:
     """Run the incremental mention job over everything available and return the mentions."""
-    job = ManifestStream(spark, state_dir, with_mentions=True, n_buckets=n_buckets)
+    job = ManifestStream(spark, state_dir, with_mentions=True)
     job.run(manifest_source(spark, source_path, files_per_batch))
     return (job.table().select("url", F.explode("mentions").alias("m"))
             .select("url", "m.system", "m.pos", "m.kind", "m.name"))
