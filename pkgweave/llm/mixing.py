@@ -3,8 +3,8 @@
 Every source has a target number of words. Target over size is the source's repetition rate: each
 document is taken as often as the rate's whole part says, and once more with the fraction as
 probability. That last copy is drawn from a hash of source and seed, so reruns agree. Documents of
-similar size share one draw at evenly spaced places, which keeps each document's chance as it is.
-Of several such draws the one whose words come closest to the target counts.
+similar size share one draw at evenly spaced places: each document's chance is exactly the fraction,
+while the words taken together vary far less than with a draw for each.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from pkgweave.llm.texts import WORD, table
 
-DRAWS = 8
-
 
 def targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     """``sizes(source, source_size, weight)`` plus ``target``: each source's share of all sizes.
@@ -57,16 +55,12 @@ def copies(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int =
              .withColumn("stratum", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), "strata")))
     members = Window.partitionBy("source", "stratum")
     fraction = F.col("rate") - F.floor("rate")
-    drawn = []
-    for i in range(DRAWS):
-        draw = F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "source", "stratum"), F.lit(1 << 30)) / (1 << 30)
-        extra = F.floor(draw + F.col("place") * fraction) - F.floor(draw + (F.col("place") - 1) * fraction)
-        drawn.append(F.struct(F.abs(F.sum((extra - fraction) * F.col("size")).over(members)).alias("off"),
-                              F.lit(i), extra.alias("extra")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "source", "stratum"), F.lit(1 << 30)) / (1 << 30)
+    extra = F.floor(draw + F.col("place") * fraction) - F.floor(draw + (F.col("place") - 1) * fraction)
     place = F.row_number().over(members.orderBy("size", F.xxhash64(F.lit(seed), "doc_id")))
     return rated.withColumn("place", place).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.floor("rate") + F.least(*drawn)["extra"]).cast("long").alias("copies"))
+        (F.floor("rate") + extra).cast("long").alias("copies"))
 
 
 def mix(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 42) -> DataFrame:

@@ -181,6 +181,17 @@ def test_mixing_reaches_targets(docs):
     assert max(mixed.values()) <= 3
 
 
+def test_each_document_keeps_its_chance(spark):
+    """One document in each of 600 sources of equal size, so that nothing evens out within a source."""
+    docs = spark.createDataFrame([(i, "a b c", f"s{i:03d}") for i in range(600)], "doc_id long, text string, source string")
+    found = mixing.copies(docs, [1, 3, 5]).collect()
+    assert sum({r.source: r.target for r in found}.values()) == pytest.approx(1800)
+    for weight in (1, 3, 5):
+        own = [r for r in found if r.target == pytest.approx(weight)]
+        assert len(own) == 200 and {r.copies for r in own} == {weight // 3, weight // 3 + 1} - ({2} if weight == 3 else set())
+        assert abs(np.mean([r.copies for r in own]) - weight / 3) < 0.15
+
+
 def test_shards_claim_slots_in_turn(spark, docs):
     names = ["a", "b", "c"]
     slots = {r.slot: r.shard for r in sharding.lookup_table(spark, names, 101).collect()}
