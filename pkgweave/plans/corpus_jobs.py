@@ -459,6 +459,23 @@ def joint_versions(spark: SparkSession, root: str) -> DataFrame:
         "repo", "key", "conditions", versions.newest(F.col("versions"), F.col("conditions")).alias("version"))
 
 
+def broken_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Manifests that can no longer be installed, and the package, version or include to blame.
+
+    Packages of which the registry has no record are not judged.
+    """
+    c = Corpus(spark, root)
+    released = cut(reg.released_versions(read_table(spark, root, "registry_docs")))
+    wanted = (c.pip_requirements.select("url", "key", F.explode_outer("conditions").alias("condition"))
+              .groupBy("url", "key").agg(F.collect_set("condition").alias("conditions")).join(released, "key"))
+    gone = F.size("versions") == 0
+    packages = wanted.select("url", F.when(gone, "package").otherwise("version").alias("reason"), F.col("key").alias("target"),
+                             (gone | versions.newest(F.col("versions"), F.col("conditions")).isNull()).alias("broken"))
+    includes = rq.unresolved_includes(c.reached, c.include_edges, c.snapshot)
+    return packages.filter("broken").drop("broken").unionByName(includes.select(
+        F.col("root_url").alias("url"), F.lit("include").alias("reason"), F.col("target_url").alias("target")).distinct())
+
+
 def manifest_package_history(spark: SparkSession, root: str) -> DataFrame:
     """When each crawled manifest began and ceased to install each package, includes resolved."""
     return History(spark, root).packages

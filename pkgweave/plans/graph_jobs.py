@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.systems import default_rules
-from ..operators import graph
+from ..operators import graph, graph_files
+from ..session import cut, work_dir
 from ..sources import registry as reg
 from ..sources.tables import read_table
 
@@ -200,6 +201,14 @@ def registry_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
             .select("key", F.col("names").alias("graph_names"), F.col("name").alias("registry_name")))
 
 
+def graph_load_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Node and relationship files of the package graph for a graph database, and their rows."""
+    path = out_dir or work_dir(spark, "graph-files")
+    rows = cut(graph_files.graph_rows(**graph_tables(spark, root)))
+    graph_files.write_graph(rows, path)
+    return rows
+
+
 def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
     """All reachable package pairs with their shortest distance."""
     return graph.closure(edges(spark, root))
