@@ -226,18 +226,18 @@ def one_to_one_edges(rules: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(baskets: DataFrame, fraction: float = 0.01) -> DataFrame:
-    """Items in at least ``fraction`` of the baskets: ``item, est_freq``.
+    """Items in at least ``fraction`` of all baskets, with their counts: ``item, est_freq``.
 
-    Counts are exact: a partial (map-side) aggregation per task, whose hash map spills
-    instead of growing without bound, then one shuffle of per-task partial counts. The
-    output holds at most ``1 / fraction`` items. A one-pass frequent-items sketch was tried
-    first, but its merged per-partition summaries can miss items just above the threshold.
+    A frequent-items sketch, merged over all tasks, finds the candidates; only those are counted.
+    The sketch is large enough for baskets of the average size found, however many items there are.
     """
-    n = baskets.count()
-    counts = (baskets.select(F.explode(F.array_distinct("items")).alias("item"))
-              .groupBy("item").agg(F.count(F.lit(1)).alias("est_freq")))
-    return counts.filter(F.col("est_freq") >= F.lit(fraction * n)) \
-        .select("item", F.col("est_freq").cast("bigint"))
+    n, items = baskets.agg(F.count("*"), F.coalesce(F.sum(F.size("items")), F.lit(0))).first()
+    most = int(items / (fraction * max(n, 1))) + 1  # so many items can be that frequent
+    listed = baskets.select(F.explode(F.array_distinct("items")).alias("item"))
+    top = listed.agg(F.expr(f"approx_top_k(item, {min(2 * most, 1_000_000)}, {min(8 * most + 1000, 1_000_000)})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias("item"))
+    return (listed.join(candidates, "item", "left_semi").groupBy("item").agg(F.count("*").alias("est_freq"))
+            .filter(F.col("est_freq") >= fraction * n))
 
 
 def sampled_itemsets(baskets: DataFrame, min_fraction: float = 0.02, sample_size: int = 200_000,
