@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pkgweave.llm.texts import byte_column, stash, table, word_blocks
-from pkgweave.operators.components import connected_components
+from pkgweave.llm.components import connected_components
 
 BITS = 64
 SEED = 42

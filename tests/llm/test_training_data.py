@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -59,19 +60,19 @@ def test_suffix_arrays_match_sorted_suffixes():
             assert before[b] == a and prefix[b] == len(os.path.commonprefix([text[a:].tolist(), text[b:].tolist()]))
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 300])  # all in one shard; every anchor crowded
-def test_repeated_strings_go(docs, shard_bytes):
+@pytest.mark.parametrize("length, shard_bytes", [(100, 1 << 20), (100, 300), (400, 1 << 20)])  # 300: every anchor crowded
+def test_repeated_strings_go(docs, length, shard_bytes):
     rows = [((r.doc_id, r.text), (r.text or "").encode()) for r in docs.collect()]
-    windows = Counter(b[i:i + 100] for _, b in rows for i in range(len(b) - 99))
+    windows = Counter(b[i:i + length] for _, b in rows for i in range(len(b) - length + 1))
     expected = Counter()
     for (doc_id, _), b in rows:
         covered = bytearray(len(b))
-        for i in range(len(b) - 99):
-            if windows[b[i:i + 100]] > 1:
-                covered[i:i + 100] = b"\1" * 100
+        for i in range(len(b) - length + 1):
+            if windows[b[i:i + length]] > 1:
+                covered[i:i + length] = b"\1" * length
         kept = bytes(x for x, c in zip(b, covered) if not c)
         expected[doc_id, kept, len(b), len(b) - len(kept), len(re.findall(b"\1+", covered))] += 1
-    found = repeats.remove_repeats(docs, 100, shard_bytes).collect()
+    found = repeats.remove_repeats(docs, length, shard_bytes).collect()
     assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found) == expected
     assert repeats.without_repeats(docs, 100).count() == len(rows)
 
@@ -113,6 +114,18 @@ def test_near_copies_share_a_component(docs):
     assert sorted(kept) == sorted(set(component.values()))
 
 
+def test_fingerprints_are_the_majority_of_shingle_hashes(docs):
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = {(r.doc_id, r.fingerprint % (1 << 64)) for r in simhash.fingerprints(docs).collect()}
+    expected = set()
+    for row in docs.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", (row.text or "").translate(lower))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = np.array([xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles], np.uint64)
+        expected.add((row.doc_id, sum(1 << b for b in range(64) if 2 * int((hashes >> np.uint64(b) & np.uint64(1)).sum()) > len(hashes))))
+    assert found == expected
+
+
 def test_trie_join_in_slices_and_parts(spark):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 40, np.uint64)
@@ -276,6 +289,39 @@ def test_rules_keep_prose_and_drop_junk(docs, texts):
     assert not found[66].kept and found[66].n_symbols == 3 * found[66].n_words
 
 
+def test_counts_and_base_rules_match_a_plain_count(docs):
+    found = {(r.doc_id, r.n_words): r for r in rules.judge(docs).collect()}
+    for row in docs.collect():
+        text = row.text or ""
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        twice = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if twice[w] > 1 for k in range(8)}
+        r = found[row.doc_id, len(words)]
+        assert (r.word_chars, r.n_symbols) == (sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)))
+        assert (r.n_dup_lines, r.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
+        assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
+
+
+def test_the_pipeline_ends_in_gapless_sequences_of_clean_documents(spark, sf0001):
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf0001}/labels.parquet").collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.reject_junk(spark, docs, sf0001).collect()}
+    good, junk = ([i for i, q in labels.items() if q == x] for x in (1, 0))
+    assert sum(i in kept for i in good) >= 0.95 * len(good) and sum(i in kept for i in junk) <= 0.2 * len(junk)
+    sequences = defaultdict(list)
+    for r in corpus_pipeline.run(spark, sf0001).collect():
+        assert r.doc_id in kept
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert sequences
+    for parts in sequences.values():
+        at = 0
+        for offset, length in sorted(parts):
+            assert offset == at
+            at += length
+        assert at <= 2048 and at & (at - 1) == 0  # a full sequence, or a smaller power of two
+
+
 def test_classifier_agrees_with_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     scored = quality.document_quality(spark, sf001).join(labels, "doc_id")
