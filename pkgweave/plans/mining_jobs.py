@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import mining
-from ..session import work_dir
+from ..functions.names import package_key, split_token, strip_extras
+from ..operators import communities, mining
+from ..session import cut, work_dir
 from ..sources import baskets as bk
 from ..sources.tables import read_table
 
@@ -315,3 +316,20 @@ def approx_frequent_itemsets(spark: SparkSession, root: str,
                              min_fraction: float = SUPPORT_FRACTION) -> DataFrame:
     """Frequent package sets and supports estimated from a bounded sample of baskets."""
     return mining.sampled_itemsets(baskets(spark, root), min_fraction)
+
+
+def package_communities(spark: SparkSession, root: str) -> DataFrame:
+    """The packages of the logs in communities that are installed together more than by chance.
+
+    A community is named by its smallest package, ``<system>:<key>``. Modularity rates the whole
+    division.
+    """
+    b = baskets(spark, root)
+    system, name = split_token(F.col("item"))
+    packages = cut(b.select("line_no", F.explode("items").alias("item"))
+                   .filter(F.col("item").rlike("^(pip|apt)_") & ~F.col("item").rlike("^pip_(req|vcs)_"))
+                   .select("line_no", F.concat_ws(":", system, package_key(system, strip_extras(name))).alias("item")))
+    links = communities.shared_basket_links(packages.groupBy("line_no").agg(F.collect_set("item").alias("items")))
+    return communities.communities(packages, links).select(
+        F.substring_index("item", ":", 1).alias("system"), F.expr("substring(item, instr(item, ':') + 1)").alias("key"),
+        "community", "size", "modularity")

@@ -49,3 +49,14 @@ def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return it with its lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and return it as read back.
+
+    Unlike a checkpoint, whose size estimate is that of its plan, the table has its real size. Loops
+    that join their own results should use it: estimates of joins multiply from round to round.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
