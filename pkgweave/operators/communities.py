@@ -20,7 +20,7 @@ from .mining import weighted_baskets
 
 LEAST_GAIN = 5e-10
 MAX_ROUNDS = 1000
-WEIGHT = "decimal(38,12)"  # sums of decimals don't depend on their order, so reruns agree
+UNITS = 1 << 60  # the weight of all links in whole units: their sums are exact and fit a long
 
 
 def shared_basket_links(baskets: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def shared_basket_links(baskets: DataFrame) -> DataFrame:
     return (weighted_baskets(baskets).filter(F.size("items") > 1)
             .select("items", share.alias("share"), F.posexplode("items").alias("place", "a"))
             .select("a", "share", F.explode(F.expr("slice(items, place + 2, size(items))")).alias("b"))
-            .groupBy("a", "b").agg(F.sum("share").cast(WEIGHT).alias("weight")))
+            .groupBy("a", "b").agg(F.sum("share").alias("weight")))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _totals(nodes: DataFrame) -> DataFrame:
     """``home, name, total``: each community's smallest member and the link weights of all members."""
-    return nodes.groupBy("home").agg(F.min("node").alias("name"), F.sum("degree").cast(WEIGHT).alias("total"))
+    return nodes.groupBy("home").agg(F.min("node").alias("name"), F.sum("degree").alias("total"))
 
 
 def _settle(links: DataFrame, nodes: DataFrame, weight: float) -> tuple[DataFrame, bool]:
@@ -115,15 +115,18 @@ def communities(items: DataFrame, links: DataFrame) -> DataFrame:
     links = stored(_both_ways(links.join(ids.toDF("a", "a_node"), "a").join(ids.toDF("b", "b_node"), "b")
                            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "weight")))
     weight = float(links.agg(F.sum("weight")).first()[0] or 0) / 2
-    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").cast(WEIGHT).alias("degree"))
+    if weight:
+        links = stored(links.select("a", "b", F.round(F.col("weight").cast("double") * (UNITS / weight)).cast("long").alias("weight")))
+        weight = links.agg(F.sum("weight")).first()[0] / 2
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
     nodes = stored(ids.select("node").join(degrees, "node", "left")
-                .select("node", F.coalesce("degree", F.lit(0)).cast(WEIGHT).alias("degree"), F.col("node").alias("home")))
+                .select("node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"), F.col("node").alias("home")))
     changed = weight > 0
     while changed:
         nodes, split = _connected(links, _settle(links, nodes, weight)[0])
         homes = nodes.select("node", "home")
         between = stored(links.join(homes.toDF("a", "a_home"), "a").join(homes.toDF("b", "b_home"), "b").filter("a_home <> b_home")
-                      .groupBy(F.col("a_home").alias("a"), F.col("b_home").alias("b")).agg(F.sum("weight").cast(WEIGHT).alias("weight")))
+                      .groupBy(F.col("a_home").alias("a"), F.col("b_home").alias("b")).agg(F.sum("weight").alias("weight")))
         groups = stored(_totals(nodes).select(F.col("home").alias("node"), F.col("total").alias("degree"), "home"))
         groups, merged = _settle(between, groups, weight)
         changed = merged or split
