@@ -7,7 +7,7 @@ session's shared checkpoint folder, read them back and return what was read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -324,12 +324,13 @@ def package_communities(spark: SparkSession, root: str) -> DataFrame:
     A community is named by its smallest package, ``<system>:<key>``. Modularity rates the whole
     division.
     """
-    b = baskets(spark, root)
-    system, name = split_token(F.col("item"))
-    packages = cut(b.select("line_no", F.explode("items").alias("item"))
-                   .filter(F.col("item").rlike("^(pip|apt)_") & ~F.col("item").rlike("^pip_(req|vcs)_"))
-                   .select("line_no", F.concat_ws(":", system, package_key(system, strip_extras(name))).alias("item")))
-    links = communities.shared_basket_links(packages.groupBy("line_no").agg(F.collect_set("item").alias("items")))
+    def named(item: Column) -> Column:
+        system, name = split_token(item)
+        return F.concat_ws(":", system, package_key(system, strip_extras(name)))
+
+    kept = F.filter("items", lambda item: item.rlike("^(pip|apt)_") & ~item.rlike("^pip_(req|vcs)_"))
+    b = cut(baskets(spark, root).select(F.array_distinct(F.transform(kept, named)).alias("items")))
+    packages, links = b.select(F.explode("items").alias("item")), communities.shared_basket_links(b)
     return communities.communities(packages, links).select(
         F.substring_index("item", ":", 1).alias("system"), F.expr("substring(item, instr(item, ':') + 1)").alias("key"),
         "community", "size", "modularity")
