@@ -7,7 +7,7 @@ import collections
 import pytest
 from conftest import assert_same, duck_rows
 
-from pkgweave.operators import graph
+from pkgweave.operators import graph, packed
 from pkgweave.plans import graph_jobs as gj
 from pkgweave.sources import registry as reg
 
@@ -110,3 +110,26 @@ def test_closure_on_small_cycle(spark):
     assert comps == {"a": ("pip:a", 3), "b": ("pip:a", 3), "c": ("pip:a", 3), "d": ("apt:d", 1)}
     rev = {r[1]: (r[2], r[3]) for r in graph.reverse_dependents(e).collect()}
     assert rev["d"] == (3, 1) and rev["a"] == (2, 1)
+
+
+def test_packed_search_keeps_runs_of_starts_and_not_pairs(spark):
+    # 600 vertices lead to the head of a chain of four, whose last closes a cycle: three runs of starts.
+    links = [(i, 600) for i in range(600)] + [(600, 601), (601, 602), (602, 603), (603, 600)]
+    links = spark.createDataFrame(links, "vid long, next long")
+    starts = spark.range(604).selectExpr("id as no", "id as vid")
+    sets = packed.first_reached(starts, links, 5, "search").cache()
+    got = {(r.no, r.vid): r.depth for r in packed.unpacked(sets).collect()}
+    expected = {(i, i): 0 for i in range(604)}
+    expected |= {(i, 600 + k): k + 1 for i in range(600) for k in range(4)}
+    expected |= {(600 + i, 600 + k): (k - i) % 4 for i in range(4) for k in range(4)}
+    assert got == expected
+    assert sets.filter("vid >= 600").count() <= 4 * 3 * 5
+    with pytest.raises(RuntimeError):
+        packed.first_reached(starts, links, 3, "search")
+
+
+def test_reach_sizes_of_some_packages(spark):
+    e = spark.createDataFrame([("pip", "a", "pip", "b"), ("pip", "b", "pip", "c"), ("pip", "x", "pip", "a")],
+                              "src_system string, src_key string, dst_system string, dst_key string")
+    some = spark.createDataFrame([("pip", "a"), ("pip", "a"), ("pip", "alone")], "system string, key string")
+    assert [tuple(r) for r in graph.reach_sizes(e, some).collect()] == [("pip", "a", 3, 1)]
