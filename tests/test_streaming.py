@@ -99,3 +99,12 @@ def test_incremental_inference_with_restart(spark, sf, tmp_path):
     got = run_twice(live, n, lambda: si.incremental_inference(spark, sf, str(live), str(tmp_path / "i")))
     cols = ["project_id", "format", "output"]
     assert rows(got, cols) == rows(ij.infer_environments(spark, sf), cols)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    table, state = str(tmp_path / "log"), tmp_path / "state"
+    lines = spark.range(6).selectExpr("id as line_no", "'dockerfile' as log", "concat(id, ' pip_a pip_b', id % 2) as line")
+    lines.repartition(6, "line_no").write.option("maxRecordsPerFile", 1).parquet(table)
+    counts = sb.streaming_item_counts(spark, table, str(state))
+    assert {r.item: r.freq for r in counts.collect()} == {"pip_a": 6, "pip_b0": 3, "pip_b1": 3}
+    assert len(list((state / "checkpoint" / "commits").glob("[0-9]*"))) == 1
