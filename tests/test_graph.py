@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import pytest
 from conftest import assert_same, duck_rows
@@ -133,3 +134,37 @@ def test_reach_sizes_of_some_packages(spark):
                               "src_system string, src_key string, dst_system string, dst_key string")
     some = spark.createDataFrame([("pip", "a"), ("pip", "a"), ("pip", "alone")], "system string, key string")
     assert [tuple(r) for r in graph.reach_sizes(e, some).collect()] == [("pip", "a", 3, 1)]
+
+
+def hub_graph(spark):
+    """Edges around a hub, and what each package reaches by a plain search."""
+    draw = random.Random(5)
+    # Ten packages need the hub, which needs ten others; a few further edges run anywhere.
+    pairs = {(f"a{i}", "hub") for i in range(10)} | {("hub", f"z{i}") for i in range(10)}
+    names = sorted({end for pair in pairs for end in pair} | {f"m{i}" for i in range(6)})
+    pairs |= {(draw.choice(names), draw.choice(names)) for _ in range(12)} | {("hub", "a0"), ("m0", "m1"), ("m1", "m0")}
+    reach = {name: {name} for pair in pairs for name in pair}
+    for _ in reach:
+        for src, dst in pairs:
+            reach[src] |= reach[dst]
+    return spark.createDataFrame([("pip", a, "pip", b) for a, b in sorted(pairs)], graph.EDGE_COLS), pairs, reach
+
+
+def count_pairs(monkeypatch) -> list[int]:
+    """The number of pairs that each packed search finds from now on."""
+    search, found = packed.reached, []
+
+    def counted(*args):
+        sets = search(*args)
+        found.append(packed.unpacked(sets).count())
+        return sets
+
+    monkeypatch.setattr(packed, "reached", counted)
+    return found
+
+
+def test_reach_below_a_hub_is_counted_once(spark, monkeypatch):
+    edges, _, reach = hub_graph(spark)
+    found = count_pairs(monkeypatch)
+    assert {r.key: r.reach_size for r in graph.reach_sizes(edges).collect()} == {k: len(v) for k, v in reach.items()}
+    assert sum(found) < sum(len(v) for v in reach.values()) / 2
