@@ -168,3 +168,12 @@ def test_reach_below_a_hub_is_counted_once(spark, monkeypatch):
     found = count_pairs(monkeypatch)
     assert {r.key: r.reach_size for r in graph.reach_sizes(edges).collect()} == {k: len(v) for k, v in reach.items()}
     assert sum(found) < sum(len(v) for v in reach.values()) / 2
+
+
+def test_cycles_are_searched_on_each_side_of_a_hub(spark, monkeypatch):
+    edges, pairs, reach = hub_graph(spark)
+    found = count_pairs(monkeypatch)
+    groups = {k: sorted(o for o in v if k in reach[o]) for k, v in reach.items()}
+    assert {r.key: (r.component, r.size) for r in graph.cycles(edges).collect()} == {
+        k: (f"pip:{g[0]}", len(g)) for k, g in groups.items() if len(g) > 1 or (k, k) in pairs}
+    assert sum(found) < sum(len(v) for v in reach.values()) / 2
