@@ -108,3 +108,14 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     counts = sb.streaming_item_counts(spark, table, str(state))
     assert {r.item: r.freq for r in counts.collect()} == {"pip_a": 6, "pip_b0": 3, "pip_b1": 3}
     assert len(list((state / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+
+
+def test_a_day_is_stored_in_one_file_per_batch(spark, tmp_path):
+    fetches = spark.range(400).selectExpr(
+        "id as fetch_id", "concat('u', id) as url", "'r' as repo", "'Dockerfile' as kind", "id as dir_no",
+        "timestamp '2026-01-01 00:00:00' + make_interval(0, 0, 0, cast(id % 4 as int)) as fetched_at",
+        "200 as status", "cast('FROM x' as binary) as content")
+    fetches.coalesce(1).write.parquet(str(tmp_path / "fetches"))
+    stats = cs.fetch_daily_stats(spark, str(tmp_path / "fetches"), str(tmp_path / "state"))
+    assert sorted((r.day.day, r.n_fetches, r.n_urls) for r in stats.collect()) == [(d, 100, 100) for d in (1, 2, 3, 4)]
+    assert len(list((tmp_path / "state" / "facts").glob("batch_id=0/day=*/*.parquet"))) == 4
