@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pkgweave.operators import graph
 from pkgweave.operators import pysource as ps
 from pkgweave.operators import render
 from pkgweave.operators import resolve as rs
@@ -110,3 +111,30 @@ def test_whole_inference_formats(spark, sf0001):
     doc = json.loads(meta.first()["output"])
     assert set(doc) == {"project_id", "n_resources", "n_direct", "n_transitive", "n_resolutions",
                         "resources", "direct", "transitive"}
+
+
+def test_shared_packages_are_held_once(spark):
+    """Packages p0 to p29 form a ring that most made-up projects reach; each has few of its own."""
+    links = [(f"p{i}", f"p{(i + 1) % 30}") for i in range(30)] + [("p3", "tail"), ("p7", "tail"), ("tail", "end"), ("up", "p0"),
+             ("top", "up"), ("top", "side"), ("side", "end"), ("lone", "far"), ("far", "end")]
+    edges = spark.createDataFrame([("pip", a, "apt" if b == "end" else "pip", b) for a, b in links],
+                                  "src_system string, src_key string, dst_system string, dst_key string")
+    names = sorted({n for link in links for n in link} - {"p5", "up"})  # these two can't be installed, but lead on
+    valid = spark.createDataFrame([("apt" if n == "end" else "pip", n, n.upper()) for n in names], "system string, key string, name string")
+    starts = {1: ["top"], 2: ["p4", "tail"], 3: ["lone"], 4: ["side", "p9", "lone"], 5: ["unlinked"], 6: ["tail", "far"]}
+    direct = spark.createDataFrame([(p, "pip", k, k.upper(), "graph") for p, ks in starts.items() for k in ks],
+                                   "project_id long, system string, key string, name string, via string")
+    g = graph.IndexedGraph(edges)
+    reach = graph.reach_sizes(g)
+    packages = rs.ProjectPackages.search(direct, g, valid)
+    assert packages.own.count() < 25 and packages.users.count() == 3
+    ordered = rs.install_order(direct, rs.transitive_dependencies(direct, edges, valid), reach)
+    assert ordered.count() > 90
+    sized = packages.each(lambda df: rs.with_reach(df, reach))
+    lists = sized.lists("reach_size", "system", "key", "name")
+    found = {(r.project_id, i + 1, p.system, p.key, p.name, p.reach_size) for r in lists.collect() for i, p in enumerate(r.packages)}
+    assert found == {tuple(r) for r in ordered.collect()}
+    projects = spark.createDataFrame([(p, f"/srv/{p}.py", None, None, None) for p in range(8)],
+                                     "project_id long, path string, image string, cmd string, args array<string>")
+    texts = render.render_dockerfiles(projects, render.step_lists(sized)).collect()
+    assert sorted(texts) == sorted(render.render_dockerfiles(projects, render.install_steps(ordered)).collect())
