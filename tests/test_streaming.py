@@ -101,6 +101,14 @@ def test_incremental_inference_with_restart(spark, sf, tmp_path):
     assert rows(got, cols) == rows(ij.infer_environments(spark, sf), cols)
 
 
+def test_dockerfiles_are_split_once_for_all_mentions(spark):
+    files = spark.createDataFrame([("u", "Dockerfile", "FROM x\nENV V=six\nRUN apt-get install git && pip install $V")],
+                                  "url string, kind string, text string")
+    found = sm.file_mentions(files)
+    assert "_instructions_batches" not in found._jdf.queryExecution().toString()
+    assert {(r.system, r.pos, r.name) for r in found.collect()} == {("apt", 1, "git"), ("pip", 1, "six")}
+
+
 def test_small_files_share_a_micro_batch(spark, tmp_path):
     table, state = str(tmp_path / "log"), tmp_path / "state"
     lines = spark.range(6).selectExpr("id as line_no", "'dockerfile' as log", "concat(id, ' pip_a pip_b', id % 2) as line")
